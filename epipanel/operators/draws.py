@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -191,14 +193,47 @@ def running_gelman_rubin(draws: DataFrame, count: int = 50, first: int = 50) ->
     return _psrf(chain, [*KEY, "cutoff"]).select(*KEY, "cutoff", "psrf")
 
 
-def effective_sample_size(draws: DataFrame, warmup: float = 0.5, lag_block: int = 64) -> DataFrame:
+def _lag_products(centred: DataFrame, hk: list[str], lo: int, hi: int, block: int) -> DataFrame:
+    """sum_t xc_t xc_{t+k} per half-chain for lags k in [lo, hi), with hi - lo <= block.
+
+    Positions are cut into blocks of ``block`` draws. A task gets one block as
+    the left factor plus every draw that is a right factor for it (at most
+    ``block + hi`` positions), and takes the lag products with NumPy. Each
+    draw is sent to about two tasks, and no task holds more than a block
+    and its lag tail, however long the chain.
+    """
+    own = centred.select(*hk, F.floor(F.col("t") / block).cast("long").alias("b"), "t", "xc", F.lit(True).alias("own"))
+    first = F.greatest(F.floor((F.col("t") - hi + 1) / block), F.lit(0)).cast("long")
+    last = F.floor((F.col("t") - lo) / block).cast("long")
+    partner = centred.where(F.col("t") >= lo).select(
+        *hk, F.explode(F.sequence(first, last)).alias("b"), "t", "xc", F.lit(False).alias("own")
+    )
+    lags = list(range(lo, hi))
+
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        base = int(pdf["b"].iloc[0]) * block
+        left = np.zeros(block)
+        right = np.zeros(block + hi)
+        o = pdf[pdf["own"]]
+        left[o["t"].to_numpy(int) - base] = o["xc"].to_numpy(float)
+        q = pdf[~pdf["own"]]
+        right[q["t"].to_numpy(int) - base] = q["xc"].to_numpy(float)
+        sums = [float(left @ right[k:k + block]) for k in lags]
+        head = {c: pdf[c].iloc[0] for c in hk}
+        return pd.DataFrame({**{c: [v] * len(lags) for c, v in head.items()}, "k": lags, "s": sums})
+
+    schema = "model string, series string, param string, chain int, half int, k int, s double"
+    both = own.unionByName(partner)
+    return both.groupBy(*hk, "b").applyInPandas(fn, schema).groupBy(*hk, "k").agg(F.sum("s").alias("s"))
+
+
+def effective_sample_size(draws: DataFrame, warmup: float = 0.5, lag_block: int = 256, time_block: int = 1024) -> DataFrame:
     """Effective sample size, Monte Carlo error and split scale reduction per key.
 
     Iterations above ``warmup`` of the run are kept; each chain is split into a
-    first half of floor(n/2) draws and the rest. Autocovariances are built by an
-    equi-join of each half-chain with itself shifted by lag k, computed in
-    blocks of ``lag_block`` lags; further blocks run only for keys whose
-    autocorrelation pairs are still positive, so the sum is exact.
+    first half of floor(n/2) draws and the rest. Autocovariances come in blocks
+    of ``lag_block`` lags from :func:`_lag_products`; further blocks run only
+    for keys whose autocorrelation pairs are still positive, so the sum is exact.
     """
     spark = draws.sparkSession
     d = draws.select(*KEY, "chain", "iter", "value")
@@ -237,10 +272,13 @@ def effective_sample_size(draws: DataFrame, warmup: float = 0.5, lag_block: int
     while lo < max_len:
         hi = lo + lag_block
         a = centred.join(F.broadcast(open_keys), KEY, "left_semi")
-        shifted = a.select(*hk, F.explode(F.sequence(F.lit(lo), F.lit(hi - 1))).alias("k"), "t", "xc").where(
-            F.col("t") >= F.col("k")
-        ).select(*hk, "k", (F.col("t") - F.col("k")).alias("t"), F.col("xc").alias("xk"))
-        prod = a.join(shifted, [*hk, "t"]).groupBy(*hk, "k").agg((F.sum(F.col("xc") * F.col("xk")) / F.first("cnt")).alias("acov"))
+        # Lags must be shorter than the half-chain; longer ones have no pairs.
+        prod = (
+            _lag_products(a, hk, lo, hi, time_block)
+            .join(F.broadcast(hstats.select(*hk, "cnt")), hk)
+            .where(F.col("k") < F.col("cnt"))
+            .select(*hk, "k", (F.col("s") / F.col("cnt")).alias("acov"))
+        )
         mean_acov = prod.groupBy(*KEY, "k").agg(F.avg("acov").alias("acov"))
         rho_k = F.when(F.col("k") == 0, F.lit(1.0)).otherwise(1 - (F.col("W") - F.col("acov")) / F.col("vplus"))
         rho = mean_acov.join(F.broadcast(keyst), KEY).select(*KEY, "k", rho_k.alias("rho")).persist()

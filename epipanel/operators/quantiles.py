@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epipanel.session import reliable_checkpoint
+
 
 def _rank_targets(stats: DataFrame, keys: list[str], probs: Sequence[float], rule: str) -> DataFrame:
     """(keys, p, rank0, rank1, frac): zero-based order statistics each quantile needs."""
@@ -54,7 +56,8 @@ def order_statistics(
     state = ranks.select(*keys, "rank", "lo", "hi", F.lit(0).cast("long").alias("below"))
     done_parts: list[DataFrame] = []
     for _ in range(max_rounds):
-        state = state.persist()
+        # Each round's state is checkpointed, so plans stay one round deep.
+        state = reliable_checkpoint(state)
         # Values inside each distinct search interval.
         intervals = state.select(*keys, "lo", "hi").distinct()
         inside = data.join(F.broadcast(intervals), keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
@@ -68,7 +71,7 @@ def order_statistics(
         )
         st = state.join(tot, [*keys, "lo", "hi"], "left")
         small = (F.col("size") <= finish_at) | (F.col("vmin") == F.col("vmax"))
-        st = st.persist()
+        st = reliable_checkpoint(st)
         # Intervals that are small enough: rank their values directly.
         fin = st.where(small)
         single = fin.where(F.col("vmin") == F.col("vmax")).select(*keys, "rank", F.col("vmin").alias("v"))
