@@ -32,8 +32,14 @@ def recode_records(records: DataFrame, study: Study = DEFAULT_STUDY) -> DataFram
 
 
 def distinct_stays(records: DataFrame) -> DataFrame:
-    """One row per ``record_id``; any copy serves because copies are identical."""
-    return records.dropDuplicates(["record_id"])
+    """One row per ``record_id``.
+
+    Copies of a stay are identical in every column, so a distinct over the
+    projected columns keeps exactly one row per id. It plans as a hash
+    aggregate on the columns themselves (no per-row aggregation buffer, no
+    sort), exchanged on a hash that includes the uniformly spread record_id.
+    """
+    return records.distinct()
 
 
 def study_stays(
