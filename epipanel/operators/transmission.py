@@ -110,7 +110,97 @@ def epidemic_pressure(panel: DataFrame, kernel_n: DataFrame, mix_n: DataFrame) -
     return out.select("period", "county", "age_group", p.alias("pressure"), w.alias("within"), (p - w).alias("between"))
 
 
+# Unit counts up to which the spectral radius squares the dense unit matrix
+# (n^3 products per squaring); beyond it, power iteration on the factorised form.
+SQUARING_MAX_UNITS = 2000
+
+
 def spectral_radius(
+    phi: DataFrame,
+    kernel_n: DataFrame,
+    mix_n: DataFrame,
+    groups: Sequence[str] = GROUPS,
+    squarings: int = 6,
+    tol: float = 1e-9,
+) -> float:
+    """Largest |eigenvalue| of M(u, s) = phi_u * w(s -> u).
+
+    Small unit sets go through :func:`spectral_radius_squaring`, larger ones
+    through :func:`spectral_radius_power`.
+    """
+    n_units = phi.count()
+    if n_units <= SQUARING_MAX_UNITS:
+        return spectral_radius_squaring(phi, kernel_n, mix_n, groups, squarings, tol)
+    return spectral_radius_power(phi, kernel_n, mix_n, tol=tol)
+
+
+def _matmul(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Sparse product of (i, j, v) tables: one join on the inner index, one sum."""
+    left = a.select("i", F.col("j").alias("k"), F.col("v").alias("va"))
+    right = b.select(F.col("i").alias("k"), "j", F.col("v").alias("vb"))
+    return left.join(right, "k").groupBy("i", "j").agg(F.sum(F.col("va") * F.col("vb")).alias("v"))
+
+
+def spectral_radius_squaring(
+    phi: DataFrame,
+    kernel_n: DataFrame,
+    mix_n: DataFrame,
+    groups: Sequence[str] = GROUPS,
+    squarings: int = 6,
+    tol: float = 1e-9,
+    max_rounds: int = 50,
+) -> float:
+    """Spectral radius by repeated squaring, then power steps with M^(2^squarings).
+
+    M is stored as a sparse (i = destination unit, j = source unit, v) table.
+    Each squaring is one join and one sum, scaled by its largest entry and
+    checkpointed. A power step with A = M^(2^s) shrinks the error by the
+    eigenvalue ratio to the power 2^s, so a few steps reach ``tol``; the
+    estimate is sum(M y) / sum(y) with y = A^k 1, which needs no scale factors.
+    The driver reads one scalar per squaring and two per step.
+    """
+    unit = F.concat_ws("\u0001", "county", "age_group")
+    w = unit_weights(kernel_n, mix_n, groups).where(F.col("weight") > 0)
+    ph = phi.select(F.col("county").alias("dst_county"), F.col("age_group").alias("dst_group"), "phi")
+    m = w.join(F.broadcast(ph), ["dst_county", "dst_group"]).select(
+        F.concat_ws("\u0001", "dst_county", "dst_group").alias("i"),
+        F.concat_ws("\u0001", "src_county", "src_group").alias("j"),
+        (F.col("phi") * F.col("weight")).alias("v"),
+    ).where(F.col("v") > 0)
+    m = reliable_checkpoint(m)
+    a = m
+    for _ in range(squarings):
+        sq = reliable_checkpoint(_matmul(a, a))
+        top = sq.agg(F.max("v")).first()[0]
+        if not top:
+            return 0.0
+        a = sq.select("i", "j", (F.col("v") / F.lit(float(top))).alias("v"))
+
+    def apply(mat: DataFrame, y: DataFrame) -> DataFrame:
+        return mat.join(y.select(F.col("u").alias("j"), "y"), "j").groupBy("i").agg(F.sum(F.col("v") * F.col("y")).alias("y")).select(
+            F.col("i").alias("u"), "y"
+        )
+
+    def total(y: DataFrame) -> float:
+        s = y.agg(F.sum("y")).first()[0]
+        return 0.0 if s is None else float(s)
+
+    y = reliable_checkpoint(phi.select(unit.alias("u"), F.lit(1.0).alias("y")))
+    est = None
+    for _ in range(max_rounds):
+        y = reliable_checkpoint(apply(a, y))
+        sy = total(y)
+        if sy == 0:
+            return 0.0
+        y = y.select("u", (F.col("y") / F.lit(sy)).alias("y"))
+        value = total(apply(m, y))
+        if est is not None and abs(value - est) <= tol * max(abs(value), 1e-300):
+            return value
+        est = value
+    return float(est)
+
+
+def spectral_radius_power(
     phi: DataFrame,
     kernel_n: DataFrame,
     mix_n: DataFrame,

@@ -159,7 +159,7 @@ def dominant_eigenvalue(
     kernel, mix = _weights_parts(spark, root, study, rho)
     units = params.unit_table(population.share_of_total(t.acs_estimates, study))
     phi = units.select("county", "age_group", F.exp("log_phi").alias("phi"))
-    value = transmission.spectral_radius(phi, kernel, mix)
+    value = transmission.spectral_radius(phi, kernel, mix, study.groups)
     return spark.range(1).select(F.lit(value).alias("max_ev"), (F.lit(value) < 1).alias("below_one"))
 
 

@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from epipanel.operators import endemic, harmonic
 
@@ -98,3 +99,55 @@ def test_epidemic_pressure_derivative_matches_finite_difference(spark):
     p0, up, dn = pressure(base), pressure(base + h), pressure(base - h)
     fd = (up.P - dn.P) / (2 * h)
     assert list(p0.dP0) == pytest.approx(list(fd), abs=1e-6)
+
+
+def test_score_and_information_match_finite_differences(spark):
+    # A made-up three-county line with two groups and 24 months of counts; the
+    # distributed pass's score and observed information equal central
+    # differences of its log-likelihood and score.
+    rng = np.random.default_rng(5)
+    groups, counties = ["g0", "g1"], ["A", "B", "C"]
+    hops = spark.createDataFrame(
+        [(a, b, abs(i - j)) for i, a in enumerate(counties) for j, b in enumerate(counties)], "src_county string, dst_county string, hops int"
+    )
+    block = spark.createDataFrame(
+        [("g0", "g0", 3.0, 0.75), ("g0", "g1", 1.0, 0.25), ("g1", "g0", 2.0, 0.4), ("g1", "g1", 3.0, 0.6)],
+        "src_group string, dst_group string, contacts double, share double",
+    )
+    e = rng.uniform(0.05, 0.3, (3, 2))
+    shares = spark.createDataFrame(
+        [(c, g, gi, ri, float(e[ri, gi]), math.log(e[ri, gi])) for ri, c in enumerate(counties) for gi, g in enumerate(groups)],
+        "county string, age_group string, g int, r int, e double, log_e double",
+    )
+    months = _months(24)
+    panel = spark.createDataFrame(
+        [(p, i + 1, c, g, int(rng.poisson(20 + 10 * gi + 5 * ri))) for i, p in enumerate(months) for ri, c in enumerate(counties) for gi, g in enumerate(groups)],
+        "period date, epoch int, county string, age_group string, n long",
+    )
+    spec = endemic.ModelSpec("pl")
+    layout = endemic.Layout(groups, counties, spec)
+    mix = endemic.mixing_table(block, spec, groups)
+    prev = panel.select(F.add_months("period", 1).alias("period"), "county", "age_group", F.col("n").cast("double").alias("x"))
+    cells0 = endemic.base_cells(panel, shares).cache()
+    i_rho = layout.terms.index("log_rho")
+
+    def evaluate(theta):
+        kt = endemic.kernel_table(hops, counties, spec, {"log_rho": theta[i_rho]})
+        pr = endemic.pressure_with_derivatives(prev, kt, mix, spec, 1)
+        cells = cells0.join(pr, ["period", "county", "age_group"], "left").fillna(0.0, subset=["P", "dP0", "dP0_0"])
+        return endemic._evaluate(cells, layout, theta, 1)
+
+    theta = rng.normal(0.0, 0.2, len(layout.terms))
+    theta[layout.terms.index("1")] = 4.5
+    theta[layout.terms.index("epi:1")] = -1.5
+    theta[i_rho] = math.log(1.5)
+    ll, grad, _, obs = evaluate(theta)
+    h = 1e-5
+    for j in range(len(theta)):
+        up, dn = theta.copy(), theta.copy()
+        up[j] += h
+        dn[j] -= h
+        ll_u, g_u, _, _ = evaluate(up)
+        ll_d, g_d, _, _ = evaluate(dn)
+        assert grad[j] == pytest.approx((ll_u - ll_d) / (2 * h), rel=1e-4, abs=1e-4), layout.terms[j]
+        assert list(obs[:, j]) == pytest.approx(list(-(g_u - g_d) / (2 * h)), rel=1e-3, abs=1e-3), layout.terms[j]

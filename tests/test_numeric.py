@@ -184,3 +184,43 @@ def test_pressure_worked_example(spark):
     assert [got[(c, "g1")] for c in "ABC"] == pytest.approx([27.4, 8.35, 3.4], abs=1e-9)
     assert [got[(c, "g2")] for c in "ABC"] == pytest.approx([9.6, 4.65, 1.6], abs=1e-9)
     assert sum(got.values()) == pytest.approx(55.0)
+
+
+def _random_transmission(spark, seed: int):
+    """A made-up kernel over four counties (one pair out of reach), mixing over three groups and unit factors."""
+    rng = np.random.default_rng(seed)
+    counties, groups = ["a", "b", "c", "d"], ["g0", "g1", "g2"]
+    d = rng.uniform(0.1, 1.0, (4, 4))
+    d[0, 3] = d[3, 0] = 0.0
+    np.fill_diagonal(d, 1.0)
+    dn = d / d.sum(axis=1, keepdims=True)
+    c = rng.uniform(0.0, 2.0, (3, 3))
+    cn = c / c.sum(axis=1, keepdims=True)
+    phi = rng.uniform(0.05, 0.6, (4, 3))
+    kernel = spark.createDataFrame(
+        [(counties[i], counties[j], int(i != j), float(d[i, j]), float(dn[i, j])) for i in range(4) for j in range(4)],
+        "src_county string, dst_county string, hops int, d double, dn double",
+    )
+    mix = spark.createDataFrame(
+        [(groups[i], groups[j], float(cn[i, j])) for i in range(3) for j in range(3)], "src_group string, dst_group string, c double"
+    )
+    ph = spark.createDataFrame(
+        [(counties[r], groups[g], float(phi[r, g])) for r in range(4) for g in range(3)], "county string, age_group string, phi double"
+    )
+    # Dense M(u, s) = phi_u * dn(county_s, county_u) * cn(group_s, group_u), units ordered (county, group).
+    m = np.zeros((12, 12))
+    for ru in range(4):
+        for gu in range(3):
+            for rs in range(4):
+                for gs in range(3):
+                    m[ru * 3 + gu, rs * 3 + gs] = phi[ru, gu] * dn[rs, ru] * cn[gs, gu]
+    return ph, kernel, mix, groups, float(np.max(np.abs(np.linalg.eigvals(m))))
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_spectral_radius_matches_dense_eigenvalues(spark, seed):
+    ph, kernel, mix, groups, want = _random_transmission(spark, seed)
+    assert transmission.spectral_radius_squaring(ph, kernel, mix, groups) == pytest.approx(want, rel=1e-8)
+    if seed == 1:
+        # The power-iteration path for large unit sets.
+        assert transmission.spectral_radius_power(ph, kernel, mix) == pytest.approx(want, rel=1e-7)
