@@ -101,11 +101,8 @@ def test_epidemic_pressure_derivative_matches_finite_difference(spark):
     assert list(p0.dP0) == pytest.approx(list(fd), abs=1e-6)
 
 
-def test_score_and_information_match_finite_differences(spark):
-    # A made-up three-county line with two groups and 24 months of counts; the
-    # distributed pass's score and observed information equal central
-    # differences of its log-likelihood and score.
-    rng = np.random.default_rng(5)
+def _line_case(spark, rng):
+    """A made-up three-county line with two groups and 24 months of counts."""
     groups, counties = ["g0", "g1"], ["A", "B", "C"]
     hops = spark.createDataFrame(
         [(a, b, abs(i - j)) for i, a in enumerate(counties) for j, b in enumerate(counties)], "src_county string, dst_county string, hops int"
@@ -124,11 +121,19 @@ def test_score_and_information_match_finite_differences(spark):
         [(p, i + 1, c, g, int(rng.poisson(20 + 10 * gi + 5 * ri))) for i, p in enumerate(months) for ri, c in enumerate(counties) for gi, g in enumerate(groups)],
         "period date, epoch int, county string, age_group string, n long",
     )
+    prev = panel.select(F.add_months("period", 1).alias("period"), "county", "age_group", F.col("n").cast("double").alias("x"))
+    cells0 = endemic.base_cells(panel, shares).cache()
+    return groups, counties, hops, block, prev, cells0
+
+
+def test_score_and_information_match_finite_differences(spark):
+    # The distributed pass's score and observed information equal central
+    # differences of its log-likelihood and score.
+    rng = np.random.default_rng(5)
+    groups, counties, hops, block, prev, cells0 = _line_case(spark, rng)
     spec = endemic.ModelSpec("pl")
     layout = endemic.Layout(groups, counties, spec)
     mix = endemic.mixing_table(block, spec, groups)
-    prev = panel.select(F.add_months("period", 1).alias("period"), "county", "age_group", F.col("n").cast("double").alias("x"))
-    cells0 = endemic.base_cells(panel, shares).cache()
     i_rho = layout.terms.index("log_rho")
 
     def evaluate(theta):
@@ -141,7 +146,14 @@ def test_score_and_information_match_finite_differences(spark):
     theta[layout.terms.index("1")] = 4.5
     theta[layout.terms.index("epi:1")] = -1.5
     theta[i_rho] = math.log(1.5)
-    ll, grad, _, obs = evaluate(theta)
+    ll, grad, fisher, obs = evaluate(theta)
+    # The neighbour-list form used by the fits gives the same sums.
+    nb_cells, kernel = endemic.neighbour_cells(cells0, prev, hops, mix, spec, groups, counties)
+    ll_n, grad_n, fisher_n, obs_n = endemic._evaluate(nb_cells, layout, theta, 1, kernel)
+    assert ll_n == pytest.approx(ll, rel=1e-12)
+    assert np.allclose(grad_n, grad, rtol=1e-9, atol=1e-9)
+    assert np.allclose(fisher_n, fisher, rtol=1e-9, atol=1e-9)
+    assert np.allclose(obs_n, obs, rtol=1e-9, atol=1e-9)
     h = 1e-5
     for j in range(len(theta)):
         up, dn = theta.copy(), theta.copy()
@@ -151,3 +163,37 @@ def test_score_and_information_match_finite_differences(spark):
         ll_d, g_d, _, _ = evaluate(dn)
         assert grad[j] == pytest.approx((ll_u - ll_d) / (2 * h), rel=1e-4, abs=1e-4), layout.terms[j]
         assert list(obs[:, j]) == pytest.approx(list(-(g_u - g_d) / (2 * h)), rel=1e-3, abs=1e-3), layout.terms[j]
+
+
+@pytest.mark.parametrize(
+    "spec",
+    [
+        endemic.ModelSpec("grouped", kernel="grouped", classes={"g0": "a", "g1": "b"}),
+        endemic.ModelSpec("perhop", kernel="perhop", maxlag=3),
+    ],
+    ids=["grouped", "perhop"],
+)
+def test_neighbour_kernel_derivatives(spark, spec):
+    # Kernel parts of the score and observed information of the neighbour-list
+    # pass equal central differences, for the grouped and per-hop kernels.
+    rng = np.random.default_rng(8)
+    groups, counties, hops, block, prev, cells0 = _line_case(spark, rng)
+    layout = endemic.Layout(groups, counties, spec)
+    mix = endemic.mixing_table(block, spec, groups)
+    cells, kernel = endemic.neighbour_cells(cells0, prev, hops, mix, spec, groups, counties)
+    cells = cells.cache()
+    nk = len(spec.kernel_terms())
+    theta = rng.normal(0.0, 0.2, len(layout.terms))
+    theta[layout.terms.index("1")] = 4.5
+    theta[layout.terms.index("epi:1")] = -1.5
+    _, grad, _, obs = endemic._evaluate(cells, layout, theta, nk, kernel)
+    h = 1e-5
+    for t in spec.kernel_terms():
+        j = layout.terms.index(t)
+        up, dn = theta.copy(), theta.copy()
+        up[j] += h
+        dn[j] -= h
+        ll_u, g_u, _, _ = endemic._evaluate(cells, layout, up, nk, kernel)
+        ll_d, g_d, _, _ = endemic._evaluate(cells, layout, dn, nk, kernel)
+        assert grad[j] == pytest.approx((ll_u - ll_d) / (2 * h), rel=1e-4, abs=1e-4), t
+        assert list(obs[:, j]) == pytest.approx(list(-(g_u - g_d) / (2 * h)), rel=1e-3, abs=1e-3), t
