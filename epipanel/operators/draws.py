@@ -250,8 +250,10 @@ def effective_sample_size(draws: DataFrame, warmup: float = 0.5, lag_block: int
         F.when(pos < half_len, pos).otherwise(pos - half_len).alias("t"),
         "value",
     )
+    # The split draws feed the half-chain moments and the centred series.
+    d = d.persist()
     hk = [*KEY, "chain", "half"]
-    hstats = d.groupBy(*hk).agg(F.count(F.lit(1)).alias("cnt"), F.avg("value").alias("xbar"), F.var_samp("value").alias("s2"))
+    hstats = d.groupBy(*hk).agg(F.count(F.lit(1)).alias("cnt"), F.avg("value").alias("xbar"), F.var_samp("value").alias("s2")).persist()
     keyst = hstats.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("m"),
         F.min("cnt").alias("n"),
@@ -260,7 +262,14 @@ def effective_sample_size(draws: DataFrame, warmup: float = 0.5, lag_block: int
     )
     n = F.col("n").cast("double")
     keyst = keyst.withColumn("vplus", (n - 1) * F.col("W") / n + F.col("var_xbar")).persist()
-    sd = d.groupBy(*KEY).agg(F.stddev_samp("value").alias("sd"), F.count(F.lit(1)).alias("total"))
+    # Pooled sd from the half-chain moments: within sums of squares plus the
+    # spread of the half means around the overall mean.
+    mu = hstats.groupBy(*KEY).agg(F.sum("cnt").alias("total"), (F.sum(F.col("cnt") * F.col("xbar")) / F.sum("cnt")).alias("_mu"))
+    dev = F.col("xbar") - F.col("_mu")
+    ss = hstats.join(F.broadcast(mu), KEY).groupBy(*KEY, "total").agg(
+        F.sum(F.coalesce((F.col("cnt") - 1) * F.col("s2"), F.lit(0.0)) + F.col("cnt") * dev * dev).alias("_ss")
+    )
+    sd = ss.select(*KEY, F.when(F.col("total") > 1, F.sqrt(F.col("_ss") / (F.col("total") - 1))).alias("sd"), "total")
     centred = d.join(F.broadcast(hstats.select(*hk, "cnt", "xbar")), hk).select(
         *hk, "t", "cnt", (F.col("value") - F.col("xbar")).alias("xc")
     ).persist()

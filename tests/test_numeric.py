@@ -224,3 +224,42 @@ def test_spectral_radius_matches_dense_eigenvalues(spark, seed):
     if seed == 1:
         # The power-iteration path for large unit sets.
         assert transmission.spectral_radius_power(ph, kernel, mix) == pytest.approx(want, rel=1e-7)
+
+
+def _fit_result(spec, terms, est, cov):
+    from epipanel.operators.endemic import FitResult
+
+    return FitResult(spec, terms, np.array(est, dtype=float), np.array(cov, dtype=float), -1.0, 1, True, "converged")
+
+
+def test_seasonal_curve_worked_case(spark):
+    from epipanel.operators import curves, endemic
+
+    # Made-up coefficients for one group: gamma 0.8, delta -0.3, with a covariance.
+    terms = ["sin:g", "cos:g"]
+    cov = [[0.04, 0.01], [0.01, 0.09]]
+    res = _fit_result(endemic.ModelSpec("m", epidemic=False), terms, [0.8, -0.3], cov)
+    out = curves.seasonal_curve(curves.seasonal_coefficients(spark, res, ["g"]), start_month=7).orderBy("t").collect()
+    assert [r.calendar_month for r in out] == [7, 8, 9, 10, 11, 12, 1, 2, 3, 4, 5, 6]
+    for r in out:
+        x = np.array([math.sin(2 * math.pi * r.t / 12), math.cos(2 * math.pi * r.t / 12)])
+        eta = 0.8 * x[0] - 0.3 * x[1]
+        se = math.sqrt(x @ np.array(cov) @ x)
+        assert r.multiplier == pytest.approx(math.exp(eta), rel=1e-12)
+        assert r.lower == pytest.approx(math.exp(eta - 1.959963984540054 * se), rel=1e-12)
+        assert r.upper == pytest.approx(math.exp(eta + 1.959963984540054 * se), rel=1e-12)
+
+
+def test_decay_curve_worked_case(spark):
+    from epipanel.operators import curves, endemic
+
+    pl = _fit_result(endemic.ModelSpec("pl"), ["log_rho"], [math.log(2.0)], [[0.01]])
+    ph = _fit_result(endemic.ModelSpec("ph", kernel="perhop", maxlag=2), ["omega:2"], [math.log(0.3)], [[0.04]])
+    k = curves.kernel_coefficients(spark, pl).unionByName(curves.kernel_coefficients(spark, ph))
+    rows = {(r.model, r.order): r for r in curves.decay_curve(k).collect()}
+    for o in range(1, 6):
+        assert rows[("pl", o)].weight == pytest.approx(o ** -2.0, rel=1e-12)
+        assert rows[("pl", o)].hops == o - 1
+    assert rows[("pl", 3)].upper == pytest.approx(3 ** -2.0 * math.exp(1.959963984540054 * 2.0 * math.log(3) * 0.1), rel=1e-12)
+    assert [rows[("ph", o)].weight for o in range(1, 6)] == pytest.approx([1.0, 0.3, 0.0, 0.0, 0.0], rel=1e-12)
+    assert rows[("ph", 1)].lower is None and rows[("ph", 4)].upper is None
