@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.mathx import safe_div
 from epipanel.operators.spatial import power_law, unit_pairs, within
-from epipanel.session import reliable_checkpoint
+from epipanel.session import checked_broadcast, reliable_checkpoint
 from epipanel.study import GROUPS
 
 
@@ -162,7 +162,7 @@ def spectral_radius_squaring(
     unit = F.concat_ws("\u0001", "county", "age_group")
     w = unit_weights(kernel_n, mix_n, groups).where(F.col("weight") > 0)
     ph = phi.select(F.col("county").alias("dst_county"), F.col("age_group").alias("dst_group"), "phi")
-    m = w.join(F.broadcast(ph), ["dst_county", "dst_group"]).select(
+    m = w.join(checked_broadcast(ph), ["dst_county", "dst_group"]).select(
         F.concat_ws("\u0001", "dst_county", "dst_group").alias("i"),
         F.concat_ws("\u0001", "src_county", "src_group").alias("j"),
         (F.col("phi") * F.col("weight")).alias("v"),
