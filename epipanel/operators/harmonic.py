@@ -122,13 +122,32 @@ def _log_post(theta, y, logp, j, offset, prior, phi, tau):
     return lp
 
 
+def _start_point(y: np.ndarray, j: np.ndarray, offset: np.ndarray, steps: int = 25) -> np.ndarray:
+    """(beta0, beta1, trans) at the Poisson fit of log mu = offset + b0 + a cos + b sin,
+    found by iteratively reweighted least squares; chains start near it."""
+    X = np.column_stack([np.ones_like(j), np.cos(TWO_PI * j / 12.0), np.sin(TWO_PI * j / 12.0)])
+    beta = np.array([math.log(max(y.mean(), 0.5)) - float(np.mean(offset)), 0.0, 0.0])
+    for _ in range(steps):
+        mu = np.exp(np.clip(offset + X @ beta, -700, 700))
+        info = X.T @ (mu[:, None] * X) + 1e-9 * np.eye(3)
+        delta = np.linalg.solve(info, X.T @ (y - mu))
+        beta = beta + np.clip(delta, -5.0, 5.0)
+        if np.max(np.abs(delta)) < 1e-10:
+            break
+    amp = max(math.hypot(beta[1], beta[2]), 1e-3)
+    share = min(max((math.atan2(beta[2], beta[1]) % TWO_PI) / TWO_PI, 1e-6), 1 - 1e-6)
+    return np.array([beta[0], math.log(amp), math.log(share / (1 - share))])
+
+
 def sample_series(
     pdf: pd.DataFrame, iters: int, warmup: int, thin: int, seed: int, model: str, use_fraction: bool
 ) -> pd.DataFrame:
     """Metropolis-within-Gibbs draws for one (series, chain): beta0, beta1, trans, tau, phase.
 
     Random effects phi_j are updated one at a time by random-walk steps, the
-    regression terms jointly by an adaptive random walk during warm-up.
+    regression terms jointly by an adaptive random walk during warm-up. A shift
+    move trades a constant between beta0 and all phi_j, which leaves the
+    likelihood unchanged and removes their confounding.
     """
     prior = PRIORS[model]
     pdf = pdf.sort_values("epoch")
@@ -139,7 +158,7 @@ def sample_series(
     j = pdf["epoch"].to_numpy(float)
     logp = np.log(np.maximum(pdf["population"].to_numpy(float), 1.0))
     offset = -np.log(pdf["fraction"].to_numpy(float)) if use_fraction else np.zeros_like(y)
-    theta = np.array([math.log(max(y.mean(), 0.5)) - logp.mean(), 0.0, 0.0]) + rng.normal(0, 0.1, 3)
+    theta = _start_point(y, j, logp + offset) + rng.normal(0, 0.1, 3)
     phi = np.zeros_like(y)
     tau = 1.0
     step = np.array([0.05, 0.1, 0.2])
@@ -162,6 +181,12 @@ def sample_series(
             return y * eta - np.exp(eta) - 0.5 * prec * ph * ph
         acc = np.log(rng.random(len(phi))) < lp_phi(prop_phi) - lp_phi(phi)
         phi = np.where(acc, prop_phi, phi)
+        # Shift move: beta0 + c and phi - c give the same means; only the priors change.
+        c = rng.normal(0, 0.1)
+        d_lp = -0.5 * ((theta[0] + c) ** 2 - theta[0] ** 2) / prior["sd_b0"] ** 2 - 0.5 * prec * float(np.sum((phi - c) ** 2 - phi * phi))
+        if math.log(rng.random()) < d_lp:
+            theta = theta + np.array([c, 0.0, 0.0])
+            phi = phi - c
         # tau | phi: conjugate for a precision, random walk on log sd otherwise.
         if prior["tau_is"] == "precision":
             tau = rng.gamma(0.01 + len(phi) / 2.0, 1.0 / (0.01 + 0.5 * float(phi @ phi)))

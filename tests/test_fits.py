@@ -197,3 +197,23 @@ def test_neighbour_kernel_derivatives(spark, spec):
         ll_d, g_d, _, _ = endemic._evaluate(cells, layout, dn, nk, kernel)
         assert grad[j] == pytest.approx((ll_u - ll_d) / (2 * h), rel=1e-4, abs=1e-4), t
         assert list(obs[:, j]) == pytest.approx(list(-(g_u - g_d) / (2 * h)), rel=1e-3, abs=1e-3), t
+
+
+def test_harmonic_sampler_mixes_and_finds_the_peak(spark):
+    # A made-up monthly series with a planted peak at 6.6 months and cell noise.
+    from epipanel.operators import draws
+
+    rng = np.random.default_rng(4)
+    j = np.arange(1, 121)
+    lam = 1e5 * np.exp(-7.5 + np.cos(2 * math.pi * j / 12 - 2 * math.pi * 0.55) + rng.normal(0, 0.2, len(j)))
+    rows = [("x", "g", int(e), int(n), 100000, 1.0) for e, n in zip(j, rng.poisson(lam))]
+    series = spark.createDataFrame(rows, "county string, age_group string, epoch int, n long, population long, fraction double")
+    d = harmonic.sample_posterior(series, chains=4, iters=3000, warmup=1000, thin=5, seed=7, model="jags")
+    # Kept draws renumbered 1, 2, ... as the diagnostics expect gapless iterations.
+    d = d.select(
+        "model", F.col("age_group").alias("series"), "param", "chain", ((F.col("iter") - 1000) / 5).cast("int").alias("iter"), "value"
+    ).cache()
+    gr = {r.param: r.psrf for r in draws.gelman_rubin(d, later_half=False).collect()}
+    assert gr["trans"] < 1.1 and gr["beta0"] < 1.1 and gr["beta1"] < 1.1, gr
+    peak = d.where(F.col("param") == "trans").select(F.avg(draws.peak_month()).alias("p")).first().p
+    assert peak == pytest.approx(0.55 * 12, abs=0.3)
