@@ -19,16 +19,22 @@ from pyspark.sql import functions as F
 from epipanel.functions.cases import level_of
 from epipanel.functions.mathx import TWO_PI
 from epipanel.operators.quantiles import grouped_quantiles
-from epipanel.session import checked_broadcast
+from epipanel.session import BROADCAST_MAX_ROWS
 from epipanel.study import GROUPS
 
 KEY = ["model", "series", "param"]
 
 
-def _keyed(df: DataFrame) -> DataFrame:
-    """A per-key summary, cached and broadcast only while its row count is under the
-    bound; a model with very many parameters falls back to a shuffle join."""
-    return checked_broadcast(df.persist())
+def _keyed(df: DataFrame, rows: int) -> DataFrame:
+    """A per-key summary of at most ``rows`` rows, broadcast only under the bound;
+    a model with very many parameters falls back to a shuffle join."""
+    return F.broadcast(df) if rows <= BROADCAST_MAX_ROWS else df
+
+
+def _counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` cached, with its row count (one job)."""
+    df = df.persist()
+    return df, df.count()
 SUMMARY_PROBS = (0.025, 0.25, 0.5, 0.75, 0.975)
 SUMMARY_NAMES = ("q025", "q25", "q50", "q75", "q975")
 
@@ -128,12 +134,12 @@ def gelman_rubin(draws: DataFrame, later_half: bool = True) -> DataFrame:
     iterations up to threshold + n.
     """
     d = draws.select(*KEY, "chain", "iter", "value")
-    rng = d.groupBy(*KEY).agg(F.min("iter").alias("_lo"), F.max("iter").alias("_hi"))
+    rng, nk = _counted(d.groupBy(*KEY).agg(F.min("iter").alias("_lo"), F.max("iter").alias("_hi")))
     thr = F.floor((F.col("_lo") + F.col("_hi")) / 2.0) if later_half else F.col("_lo") - 1
-    d = d.join(_keyed(rng.select(*KEY, thr.alias("_thr"))), KEY).where(F.col("iter") > F.col("_thr"))
+    d = d.join(_keyed(rng.select(*KEY, thr.alias("_thr")), nk), KEY).where(F.col("iter") > F.col("_thr"))
     per_chain = d.groupBy(*KEY, "chain").agg(F.count(F.lit(1)).alias("_c"), F.max("_thr").alias("_thr"))
     shortest = per_chain.groupBy(*KEY).agg(F.min("_c").alias("_n"))
-    d = d.join(_keyed(shortest), KEY).where(F.col("iter") <= F.col("_thr") + F.col("_n"))
+    d = d.join(_keyed(shortest, nk), KEY).where(F.col("iter") <= F.col("_thr") + F.col("_n"))
     chain_stats = d.groupBy(*KEY, "chain").agg(
         F.count(F.lit(1)).alias("cnt"), F.avg("value").alias("xbar"), F.var_samp("value").alias("s2")
     )
@@ -159,7 +165,7 @@ def running_gelman_rubin(draws: DataFrame, count: int = 50, first: int = 50) ->
     """
     d = draws.select(*KEY, "chain", "iter", "value")
     # The common run length of a key: the shortest chain's last iteration.
-    ends = d.groupBy(*KEY, "chain").agg(F.max("iter").alias("_e")).groupBy(*KEY).agg(F.min("_e").alias("end"))
+    ends, nk = _counted(d.groupBy(*KEY, "chain").agg(F.max("iter").alias("_e")).groupBy(*KEY).agg(F.min("_e").alias("end")))
     spacing = F.floor(F.lit(float(first)) + F.col("k") * (F.col("end") - first) / max(count - 1, 1)).cast("int")
     cuts = (
         ends.where(F.col("end") >= first)
@@ -172,14 +178,14 @@ def running_gelman_rubin(draws: DataFrame, count: int = 50, first: int = 50) ->
     bounds = cuts.select(*KEY, F.col("lower").alias("b")).unionByName(cuts.select(*KEY, F.col("cutoff").alias("b"))).distinct()
     barr = bounds.groupBy(*KEY).agg(F.array_sort(F.collect_list("b")).alias("bounds"))
     seg = F.size(F.filter("bounds", lambda b: b < F.col("iter")))
-    tagged = d.join(_keyed(barr), KEY).withColumn("seg", seg).where(F.col("seg") < F.size("bounds"))
+    tagged = d.join(_keyed(barr, nk), KEY).withColumn("seg", seg).where(F.col("seg") < F.size("bounds"))
     segs = tagged.groupBy(*KEY, "chain", "seg").agg(
         F.count(F.lit(1)).alias("k"), F.sum("value").alias("sx"), F.avg("value").alias("mx"),
         (F.coalesce(F.var_pop("value"), F.lit(0.0)) * F.count(F.lit(1))).alias("m2"),
         F.first("bounds").alias("bounds"),
     )
     segs = segs.withColumn("seg_hi", F.element_at("bounds", F.col("seg") + 1))
-    joined = segs.join(_keyed(cuts), KEY).where(
+    joined = segs.join(_keyed(cuts, nk * count), KEY).where(
         (F.col("seg_hi") > F.col("lower")) & (F.col("seg_hi") <= F.col("cutoff"))
     )
     chain = joined.groupBy(*KEY, "cutoff", "chain").agg(
@@ -244,10 +250,10 @@ def effective_sample_size(draws: DataFrame, warmup: float = 0.5, lag_block: int
     """
     spark = draws.sparkSession
     d = draws.select(*KEY, "chain", "iter", "value")
-    rng = d.groupBy(*KEY).agg(F.max("iter").alias("_hi"))
-    d = d.join(_keyed(rng), KEY).where(F.col("iter") > F.floor(F.col("_hi") * warmup))
-    per_chain = d.groupBy(*KEY, "chain").agg(F.min("iter").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    d = d.join(_keyed(per_chain), [*KEY, "chain"])
+    rng, nk = _counted(d.groupBy(*KEY).agg(F.max("iter").alias("_hi")))
+    d = d.join(_keyed(rng, nk), KEY).where(F.col("iter") > F.floor(F.col("_hi") * warmup))
+    per_chain, nc = _counted(d.groupBy(*KEY, "chain").agg(F.min("iter").alias("_first"), F.count(F.lit(1)).alias("_cnt")))
+    d = d.join(_keyed(per_chain, nc), [*KEY, "chain"])
     half_len = F.floor(F.col("_cnt") / 2)
     pos = F.col("iter") - F.col("_first")
     d = d.select(
@@ -273,11 +279,11 @@ def effective_sample_size(draws: DataFrame, warmup: float = 0.5, lag_block: int
     # spread of the half means around the overall mean.
     mu = hstats.groupBy(*KEY).agg(F.sum("cnt").alias("total"), (F.sum(F.col("cnt") * F.col("xbar")) / F.sum("cnt")).alias("_mu"))
     dev = F.col("xbar") - F.col("_mu")
-    ss = hstats.join(_keyed(mu), KEY).groupBy(*KEY, "total").agg(
+    ss = hstats.join(_keyed(mu, nk), KEY).groupBy(*KEY, "total").agg(
         F.sum(F.coalesce((F.col("cnt") - 1) * F.col("s2"), F.lit(0.0)) + F.col("cnt") * dev * dev).alias("_ss")
     )
     sd = ss.select(*KEY, F.when(F.col("total") > 1, F.sqrt(F.col("_ss") / (F.col("total") - 1))).alias("sd"), "total")
-    centred = d.join(_keyed(hstats.select(*hk, "cnt", "xbar")), hk).select(
+    centred = d.join(_keyed(hstats.select(*hk, "cnt", "xbar"), 2 * nc), hk).select(
         *hk, "t", "cnt", (F.col("value") - F.col("xbar")).alias("xc")
     ).persist()
     # rho_k = 1 - (W - mean over half-chains of acov_k) / V+, acov_k = sum_t xc_t xc_{t+k} / n_half.
@@ -287,17 +293,17 @@ def effective_sample_size(draws: DataFrame, warmup: float = 0.5, lag_block: int
     max_len = keyst.agg(F.max("n")).first()[0] or 0
     while lo < max_len:
         hi = lo + lag_block
-        a = centred.join(_keyed(open_keys), KEY, "left_semi")
+        a = centred.join(_keyed(open_keys, nk), KEY, "left_semi")
         # Lags must be shorter than the half-chain; longer ones have no pairs.
         prod = (
             _lag_products(a, hk, lo, hi, time_block)
-            .join(_keyed(hstats.select(*hk, "cnt")), hk)
+            .join(_keyed(hstats.select(*hk, "cnt"), 2 * nc), hk)
             .where(F.col("k") < F.col("cnt"))
             .select(*hk, "k", (F.col("s") / F.col("cnt")).alias("acov"))
         )
         mean_acov = prod.groupBy(*KEY, "k").agg(F.avg("acov").alias("acov"))
         rho_k = F.when(F.col("k") == 0, F.lit(1.0)).otherwise(1 - (F.col("W") - F.col("acov")) / F.col("vplus"))
-        rho = mean_acov.join(_keyed(keyst), KEY).select(*KEY, "k", rho_k.alias("rho")).persist()
+        rho = mean_acov.join(_keyed(keyst, nk), KEY).select(*KEY, "k", rho_k.alias("rho")).persist()
         rhos.append(rho)
         # A key stays open while every pair (2j, 2j + 1) seen so far has a positive sum.
         pairs = rho.groupBy(*KEY, F.floor(F.col("k") / 2).alias("pair")).agg(F.sum("rho").alias("ps"), F.count(F.lit(1)).alias("c"))
@@ -336,8 +342,8 @@ def draw_histogram(pk: DataFrame, width: float = 0.01) -> DataFrame:
 def draw_boxplot(pk: DataFrame) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers at the most extreme draws inside them, and outliers."""
     q = grouped_quantiles(pk, ["model", "series"], "peak", (0.25, 0.5, 0.75), names=("q1", "median", "q3"))
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    j = pk.join(_keyed(q), ["model", "series"])
+    q, nk = _counted(q.withColumn("iqr", F.col("q3") - F.col("q1")))
+    j = pk.join(_keyed(q, nk), ["model", "series"])
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     w = j.groupBy("model", "series").agg(
@@ -347,7 +353,7 @@ def draw_boxplot(pk: DataFrame) -> DataFrame:
         F.min(F.when(F.col("peak") >= lo_fence, F.col("peak"))).alias("lower"),
         F.max(F.when(F.col("peak") <= hi_fence, F.col("peak"))).alias("upper"),
     )
-    out = pk.join(_keyed(w), ["model", "series"]).groupBy("model", "series").agg(
+    out = pk.join(_keyed(w, nk), ["model", "series"]).groupBy("model", "series").agg(
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),
         F.first("q3").alias("q3"),
@@ -373,10 +379,11 @@ def draw_density(pk: DataFrame, points: int = 512, cut: float = 3.0, reach: floa
     ).join(q, keys)
     m = F.least(F.col("sd"), (F.col("q3") - F.col("q1")) / 1.34)
     h = 0.9 * F.when(m > 0, m).otherwise(F.col("sd")) * F.pow(F.col("n").cast("double"), -0.2)
-    st = st.withColumn("h", h).withColumn("x0", F.col("vmin") - cut * F.col("h")).withColumn(
+    st, nk = _counted(st.withColumn("h", h))
+    st = st.withColumn("x0", F.col("vmin") - cut * F.col("h")).withColumn(
         "step", ((F.col("vmax") + cut * F.col("h")) - F.col("x0")) / (points - 1)
     )
-    j = pk.join(_keyed(st.select(*keys, "n", "h", "x0", "step")), keys).where(F.col("h") > 0)
+    j = pk.join(_keyed(st.select(*keys, "n", "h", "x0", "step"), nk), keys).where(F.col("h") > 0)
     first = F.greatest(F.ceil((F.col("peak") - reach * F.col("h") - F.col("x0")) / F.col("step")), F.lit(0)).cast("int")
     last = F.least(F.floor((F.col("peak") + reach * F.col("h") - F.col("x0")) / F.col("step")), F.lit(points - 1)).cast("int")
     contrib = j.select(*keys, "n", "h", "x0", "step", "peak", F.explode(F.sequence(first, last)).alias("idx"))
@@ -387,7 +394,7 @@ def draw_density(pk: DataFrame, points: int = 512, cut: float = 3.0, reach: floa
     grid = st.select(*keys, "x0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("idx"))
     out = grid.join(dens.select(*keys, "idx", "_s", "n", "h"), [*keys, "idx"], "left")
     sth = st.select(*keys, F.col("n").alias("_n"), F.col("h").alias("_h"))
-    out = out.join(_keyed(sth), keys)
+    out = out.join(_keyed(sth, nk), keys)
     return out.select(
         *keys,
         F.col("idx").cast("int").alias("idx"),
