@@ -16,7 +16,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.session import run_dir, write_table
+from epipanel.session import checked_broadcast, run_dir, write_table
 
 # A chunk ends at the first sentence or line end after 256 characters, or else after 2,048.
 CHUNK = r"(?s).{256,2047}?[.!?\n]|.{1,2048}"
@@ -51,9 +51,10 @@ def shared_identifiers(lists: DataFrame) -> DataFrame:
 
 def recipes(lists: DataFrame) -> DataFrame:
     """Chunk lists with the ordered ``recipe`` that stands for each text."""
+    shared = write_table(shared_identifiers(lists), run_dir(lists.sparkSession, "shared_identifiers"))
     doubtful = (
         lists.select("text_sha256", F.explode("chunks.id").alias("id"))
-        .join(shared_identifiers(lists), "id", "left_semi")
+        .join(checked_broadcast(shared), "id", "left_semi")
         .select("text_sha256", F.lit(True).alias("doubtful"))
         .distinct()
     )

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.llm import bpe, exact_dedup, packing
+from epipanel.llm import bpe, exact_dedup, near_dedup, packing
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -43,3 +43,8 @@ def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = Non
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Exact copies among all documents, and which of each group stays."""
     return exact_dedup.exact_duplicates(table(spark, root, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by sharing 80% of their four-word shingles."""
+    return near_dedup.near_duplicates(table(spark, root, "documents"), words=4)
