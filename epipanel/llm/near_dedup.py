@@ -29,6 +29,8 @@ from epipanel.session import checked_broadcast, run_dir, write_table
 COORDINATES = 32
 # Documents of a posting list that one task compares with as many others.
 BLOCK = 1024
+# Candidates (a row of about 200 bytes each) that may be broadcast to the texts; more are joined by a shuffle.
+WANTED_ROWS = 200_000
 
 
 def least_matches(similarity: float, coordinates: int = COORDINATES) -> int:
@@ -157,7 +159,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     wanted = classes.join(posted.select("node").distinct(), "node", "left_semi").select("node", "first", "signature")
     wanted = write_table(wanted, run_dir(spark, "candidates"))
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(checked_broadcast(wanted), "node")
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(checked_broadcast(wanted, WANTED_ROWS), "node")
     sets = texts.mapInArrow(gather, f"node {_key(docs)}, signature array<int>, shingles array<long>")
 
     def link(table: pa.Table) -> pa.Table:

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.llm import bpe, exact_dedup, near_dedup, packing
+from epipanel.llm import bpe, exact_dedup, near_dedup, packing, quality, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -48,3 +48,27 @@ def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by sharing 80% of their four-word shingles."""
     return near_dedup.near_duplicates(table(spark, root, "documents"), words=4)
+
+
+def fold(parts: int) -> Column:
+    """A fixed number from 0 to ``parts - 1`` for each ``doc_id``, to hold documents out of a fit."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def _decided(scored: DataFrame, held_out: Column, threshold: float, more: str) -> DataFrame:
+    held_out = F.coalesce(held_out, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), more)
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels, with the offending sentences."""
+    docs = table(spark, root, "documents")
+    model = toxicity.fit_toxicity(docs, table(spark, root, "labels"), fold(5) != 0)
+    return _decided(toxicity.score_toxicity(docs, model), fold(5) == 0, 0.5, "offences")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learnt from three quarters of the labels, with the passages' weights."""
+    docs = table(spark, root, "documents")
+    model = quality.fit_quality(docs, table(spark, root, "labels"), fold(4) != 2)
+    return _decided(quality.score_quality(docs, model), fold(4) == 2, 0.7, "attention")

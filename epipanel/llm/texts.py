@@ -7,7 +7,7 @@ a handful of NumPy passes over that array instead of a Python loop per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -84,12 +84,21 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def span_hashes(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the spans ``flat[start:end]``; equal spans have equal hashes wherever they stand."""
+def span_hasher(flat: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives 64-bit hashes of spans ``flat[start:end]``.
+
+    Equal spans have equal hashes wherever they stand.
+    """
     n = len(flat)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((flat.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, n)[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, n + 1)[starts] + (ends - starts).astype(np.uint64))
+    inverse = _power_table(_INVERSE, n + 1)
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
+def span_hashes(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the spans ``flat[start:end]``."""
+    return span_hasher(flat)(starts, ends)
 
 
 _LOWER = np.arange(256, dtype=np.uint8)
