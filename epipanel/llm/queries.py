@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.llm import bpe, exact_dedup, near_dedup, packing, quality, toxicity
+from epipanel.llm import bpe, exact_dedup, near_dedup, packing, quality, toxicity, vector_search
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     model = quality.fit_quality(docs, table(spark, root, "labels"), fold(4) != 2)
     return _decided(quality.score_quality(docs, model), fold(4) == 2, 0.7, "attention")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth vector."""
+    return vector_search.nearest_vectors(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
