@@ -78,3 +78,20 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     return listed.join(groups, ["recipe", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
+
+
+def without_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group of equal texts, with all its columns.
+
+    Only ids are compared with the documents, unless a ``doc_id`` repeats: then
+    those few documents are told apart by their texts.
+    """
+    found = write_table(exact_duplicates(docs), run_dir(docs.sparkSession, "duplicates"))
+    ids = found.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept"))
+    own = F.col("doc_id").eqNullSafe(F.col("id"))
+    single = docs.join(checked_broadcast(ids.where("rows > 1 or not kept").select("id")), own, "left_anti")
+    digest = F.sha2(normalised(F.col("text")), 256)
+    repeated = docs.join(checked_broadcast(ids.where("rows > 1").select("id")), own, "left_semi").withColumn("own_digest", digest)
+    stay = found.where("kept").select(F.col("doc_id").alias("id"), "text_sha256").distinct()
+    repeated = repeated.join(stay, own & (F.col("own_digest") == F.col("text_sha256")), "left_semi").dropDuplicates(["doc_id", "own_digest"])
+    return single.unionByName(repeated.drop("own_digest"))

@@ -140,7 +140,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over links)
     and ``kept`` (it is that document). A null, empty or blank text has no
     shingles and no link. Rows with the same ``doc_id`` count as one document. A
-    row without ``doc_id`` has no link, a null ``component_id``, and is not kept.
+    row without ``doc_id`` has no link and a null ``component_id``, and is kept.
     """
     spark = docs.sparkSession
     matches = least_matches(percent / 100)
@@ -172,5 +172,5 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     linked = signed.where("n_shingles > 0 and doc_id is not null").join(of_class, ["first", "second"])
     alone = signed.where("n_shingles = 0 or doc_id is null").withColumn("component", F.col("doc_id"))
     return linked.select(*alone.columns).unionByName(alone).select(
-        "doc_id", "n_shingles", F.col("component").alias("component_id"), F.coalesce(F.col("doc_id") == F.col("component"), F.lit(False)).alias("kept")
+        "doc_id", "n_shingles", F.col("component").alias("component_id"), F.coalesce(F.col("doc_id") == F.col("component"), F.lit(True)).alias("kept")
     )

@@ -134,7 +134,7 @@ def fit_model(x: np.ndarray, bounds: np.ndarray, label: np.ndarray, weight: np.n
     return model
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "quality", per_class: int = 3000) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "quality", per_class: int = 1500) -> QualityModel:
     """Fit the model on a sample of at most ``per_class`` documents of each class.
 
     ``learn`` is a condition on ``labels`` that picks the ids to learn from.
@@ -168,3 +168,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {key}, score double, attention array<float>")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least: float) -> DataFrame:
+    """The documents that score at least ``least``, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches):
+            yield part.filter(pa.array(model.parts(*passages(part.column("text")))["score"] >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.llm import bpe, exact_dedup, near_dedup, packing, quality, toxicity, vector_search
+from epipanel.llm import bpe, exact_dedup, near_dedup, packing, personal_data, piece_counts, quality, toxicity, vector_search
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -77,3 +77,23 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors to every fiftieth vector."""
     return vector_search.nearest_vectors(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_with_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: how many pattern matches of each kind, their digest, and all spans."""
+    found = personal_data.personal_data(table(spark, root, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    matched = F.filter("spans", lambda s: s.matched)
+    counts = [number(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(matched), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def counted_word_pieces(spark: SparkSession, root: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Number of words and of greedy word pieces of every document."""
+    return piece_counts.count_pieces(table(spark, root, "documents"), vocabulary_file or vocabulary("byte_bpe_50k.json"))
