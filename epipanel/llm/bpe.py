@@ -75,7 +75,7 @@ class Codec:
     as many words.
     """
 
-    def __init__(self, path: str, table_bits: int = 22):
+    def __init__(self, path: str, table_bits: int = 21):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model = spec["model"]
