@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.cases import level_of
@@ -126,14 +126,19 @@ def _psrf(chain_stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     return agg.select(*keys, F.col("m").cast("int").alias("chains"), F.col("n").cast("int").alias("draws"), psrf.alias("psrf"))
 
 
+def _numbered(draws: DataFrame) -> DataFrame:
+    """Draws with ``iter`` counted 1, 2, ... within each chain, so that thinned runs and late starts are no different."""
+    order = Window.partitionBy(*KEY, "chain").orderBy("iter")
+    return draws.select(*KEY, "chain", F.row_number().over(order).alias("iter"), "value")
+
+
 def gelman_rubin(draws: DataFrame, later_half: bool = True) -> DataFrame:
     """Scale reduction factor per (model, series, param) across chains.
 
-    With ``later_half`` only iterations above the run's median iteration count.
-    Chains are cut to the shortest: with gapless iterations that keeps
-    iterations up to threshold + n.
+    With ``later_half`` only the later half of the draws count. Chains are cut to
+    the shortest. Iterations may be thinned and start anywhere.
     """
-    d = draws.select(*KEY, "chain", "iter", "value")
+    d = _numbered(draws)
     rng, nk = _counted(d.groupBy(*KEY).agg(F.min("iter").alias("_lo"), F.max("iter").alias("_hi")))
     thr = F.floor((F.col("_lo") + F.col("_hi")) / 2.0) if later_half else F.col("_lo") - 1
     d = d.join(_keyed(rng.select(*KEY, thr.alias("_thr")), nk), KEY).where(F.col("iter") > F.col("_thr"))
@@ -161,9 +166,9 @@ def running_gelman_rubin(draws: DataFrame, count: int = 50, first: int = 50) ->
     Draws are summarised once per (key, chain, segment) between consecutive
     window boundaries; each cut-off then combines its segments' counts, sums
     and centred squares exactly. Every draw is read once, whatever the number
-    of cut-offs.
+    of cut-offs. Cut-offs count a chain's draws, whatever their iteration numbers.
     """
-    d = draws.select(*KEY, "chain", "iter", "value")
+    d = _numbered(draws)
     # The common run length of a key: the shortest chain's last iteration.
     ends, nk = _counted(d.groupBy(*KEY, "chain").agg(F.max("iter").alias("_e")).groupBy(*KEY).agg(F.min("_e").alias("end")))
     spacing = F.floor(F.lit(float(first)) + F.col("k") * (F.col("end") - first) / max(count - 1, 1)).cast("int")
@@ -249,7 +254,7 @@ def effective_sample_size(draws: DataFrame, warmup: float = 0.5, lag_block: int
     for keys whose autocorrelation pairs are still positive, so the sum is exact.
     """
     spark = draws.sparkSession
-    d = draws.select(*KEY, "chain", "iter", "value")
+    d = _numbered(draws)
     rng, nk = _counted(d.groupBy(*KEY).agg(F.max("iter").alias("_hi")))
     d = d.join(_keyed(rng, nk), KEY).where(F.col("iter") > F.floor(F.col("_hi") * warmup))
     per_chain, nc = _counted(d.groupBy(*KEY, "chain").agg(F.min("iter").alias("_first"), F.count(F.lit(1)).alias("_cnt")))

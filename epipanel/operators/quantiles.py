@@ -5,18 +5,30 @@ of ``buckets`` equal-width sub-intervals (a map-side partially aggregated
 shuffle whose size is groups x buckets, not rows). The bucket holding each
 target rank becomes the next interval. Once an interval holds at most
 ``finish_at`` values, or a single distinct value, those few values are ranked
-directly. Rounds shrink intervals by about ``buckets`` times, so a handful of
-passes suffice even for groups with billions of values.
+directly. Sub-intervals are equally wide in the values and in their logarithms by
+turns, so values spread over many orders of magnitude take few passes too. Rounds
+go on until every rank has its value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import cycle
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.session import reliable_checkpoint
+from epipanel.session import checked_broadcast, reliable_checkpoint
+
+
+def _halved(v: Column) -> Column:
+    """Half the value, so that differences never overflow."""
+    return v / 2
+
+
+def _magnitude(v: Column) -> Column:
+    """A rising function of the value that is even in orders of magnitude on both sides of 0."""
+    return F.when(v == 0, F.lit(0.0)).otherwise(F.signum(v) * (F.ln(F.abs(v)) + 750))
 
 
 def _rank_targets(stats: DataFrame, keys: list[str], probs: Sequence[float], rule: str) -> DataFrame:
@@ -45,7 +57,6 @@ def order_statistics(
     ranks: DataFrame,
     buckets: int = 1024,
     finish_at: int = 20_000,
-    max_rounds: int = 12,
 ) -> DataFrame:
     """Value of zero-based ``rank`` per group for every row of ``ranks`` (keys, rank, lo, hi).
 
@@ -55,14 +66,15 @@ def order_statistics(
     data = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     state = ranks.select(*keys, "rank", "lo", "hi", F.lit(0).cast("long").alias("below"))
     done_parts: list[DataFrame] = []
-    for _ in range(max_rounds):
+    for scale in cycle((_halved, _magnitude)):
         # Each round's state is checkpointed, so plans stay one round deep.
         state = reliable_checkpoint(state)
         # Values inside each distinct search interval.
         intervals = state.select(*keys, "lo", "hi").distinct()
-        inside = data.join(F.broadcast(intervals), keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-        width = F.col("hi") - F.col("lo")
-        bucket = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("lo")) / width * buckets), F.lit(buckets - 1))).otherwise(0)
+        inside = data.join(checked_broadcast(intervals), keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+        low = scale(F.col("lo"))
+        width = scale(F.col("hi")) - low
+        bucket = F.when(width > 0, F.least(F.floor((scale(F.col("_v")) - low) / width * buckets), F.lit(buckets - 1))).otherwise(0)
         counts = inside.groupBy(*keys, "lo", "hi", bucket.cast("int").alias("b")).agg(
             F.count(F.lit(1)).alias("cnt"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax")
         )
@@ -76,7 +88,7 @@ def order_statistics(
         fin = st.where(small)
         single = fin.where(F.col("vmin") == F.col("vmax")).select(*keys, "rank", F.col("vmin").alias("v"))
         few = fin.where(F.col("vmin") != F.col("vmax")).select(*keys, "rank", "lo", "hi", "below")
-        cand = data.join(F.broadcast(few), keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+        cand = data.join(checked_broadcast(few), keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
         w = Window.partitionBy(*keys, "rank").orderBy("_v")
         picked = cand.withColumn("_pos", F.row_number().over(w) - 1 + F.col("below")).where(
             F.col("_pos") == F.col("rank")

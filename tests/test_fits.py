@@ -209,10 +209,7 @@ def test_harmonic_sampler_mixes_and_finds_the_peak(spark):
     rows = [("x", "g", int(e), int(n), 100000, 1.0) for e, n in zip(j, rng.poisson(lam))]
     series = spark.createDataFrame(rows, "county string, age_group string, epoch int, n long, population long, fraction double")
     d = harmonic.sample_posterior(series, chains=4, iters=3000, warmup=1000, thin=5, seed=7, model="jags")
-    # Kept draws renumbered 1, 2, ... as the diagnostics expect gapless iterations.
-    d = d.select(
-        "model", F.col("age_group").alias("series"), "param", "chain", ((F.col("iter") - 1000) / 5).cast("int").alias("iter"), "value"
-    ).cache()
+    d = d.select("model", F.col("age_group").alias("series"), "param", "chain", "iter", "value").cache()
     gr = {r.param: r.psrf for r in draws.gelman_rubin(d, later_half=False).collect()}
     assert gr["trans"] < 1.1 and gr["beta0"] < 1.1 and gr["beta1"] < 1.1, gr
     peak = d.where(F.col("param") == "trans").select(F.avg(draws.peak_month()).alias("p")).first().p
