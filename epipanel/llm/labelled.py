@@ -13,14 +13,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
     the smallest hashes, among the ids that meet the condition ``learn``. Weights
     restore the classes' shares among all such labels. Labels other than 0 and 1
     are left out. The sampled ids are bounded, so they are broadcast to the texts.
+    The sample may lack a class, or be empty, where the labels or the texts do.
     """
     usable = labels.where(learn & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
-    if set(counts) != {0, 1}:
-        raise ValueError(f"fitting needs documents labelled 0 and 1 in {label}")
-    taken = None
-    for value, count in sorted(counts.items()):
+    parts = []
+    for value in (0, 1):
+        count = counts.get(value, 0)
         part = usable.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
-        part = part.withColumn("weight", F.lit(count / min(count, per_class) / sum(counts.values())))
-        taken = part if taken is None else taken.unionByName(part)
-    return docs.select("doc_id", "text").join(F.broadcast(taken), "doc_id").drop("doc_id")
+        parts.append(part.withColumn("weight", F.lit(count / max(min(count, per_class), 1) / max(sum(counts.values()), 1))))
+    return docs.select("doc_id", "text").join(F.broadcast(parts[0].unionByName(parts[1])), "doc_id").drop("doc_id")

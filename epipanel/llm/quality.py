@@ -134,10 +134,19 @@ def fit_model(x: np.ndarray, bounds: np.ndarray, label: np.ndarray, weight: np.n
     return model
 
 
+def constant_model(score: float) -> QualityModel:
+    """A model that gives every text the same score."""
+    flat = {"encoder": np.zeros((MEASURES, 1)), "value": np.zeros((1, 1)), "gate": np.zeros((1, 1))}
+    flat |= {name: np.zeros(1) for name in ("mean", "encoder_bias", "attend", "scorer")}
+    return QualityModel({**flat, "spread": np.ones(1), "scorer_bias": np.full(1, 40.0 if score > 0.5 else -40.0)})
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "quality", per_class: int = 1500) -> QualityModel:
     """Fit the model on a sample of at most ``per_class`` documents of each class.
 
-    ``learn`` is a condition on ``labels`` that picks the ids to learn from.
+    ``learn`` is a condition on ``labels`` that picks the ids to learn from. If
+    they have one class only, every text scores as that class; without any, every
+    text scores 1, as nothing speaks against it.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,6 +156,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, label: str =
             yield pa.RecordBatch.from_arrays([part.column("label"), part.column("weight"), listed], ["label", "weight", "x"])
 
     sample = labelled_sample(docs, labels, label, learn, per_class).mapInArrow(describe, "label int, weight double, x array<double>").toArrow()
+    known = set(sample.column("label").to_pylist())
+    if len(known) < 2:
+        return constant_model(min(known, default=1))
     listed = sample.column("x").combine_chunks()
     bounds = offsets_of(np.asarray(listed.value_lengths()) // MEASURES)
     return fit_model(listed.flatten().to_numpy().reshape(-1, MEASURES), bounds, sample.column("label").to_numpy(), sample.column("weight").to_numpy())

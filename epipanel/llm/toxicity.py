@@ -91,6 +91,8 @@ def _telling(hashes: np.ndarray, document: np.ndarray, label: np.ndarray, eviden
 
 def _fit(sample: pa.Table, evidence: float, most: int, steps: int = 400) -> ToxicityModel:
     label = sample.column("label").to_numpy().astype(float)
+    if len(set(label)) < 2:
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 40.0 if label.any() else -40.0)
     weight = sample.column("weight").to_numpy()
     bag = sample.column("sentence").combine_chunks()
     document = np.repeat(np.arange(len(label)), np.asarray(bag.value_lengths()))
@@ -128,7 +130,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, label: str =
 
     ``learn`` is a condition on ``labels`` that picks the ids to learn from. Of
     all features, at most ``most`` are kept, each with a chi-squared of at least
-    ``evidence`` between its presence and the label.
+    ``evidence`` between its presence and the label. If the documents to learn
+    from have one class only, every text with words scores as that class; without
+    any, every text scores 0.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
