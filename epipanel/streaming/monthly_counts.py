@@ -1,16 +1,18 @@
 """Streaming counts of cases per month, county and age group from arriving stay records.
 
-Records arrive in load order. The watermark is on ``loaded_at`` (arrival), and
-serves only to bound the state that drops repeated record ids: copies of a
-stay carry the same ``loaded_at``, so they meet inside the watermark. Counts
-are keyed by admission month without any event-time window, so a stay loaded
-months after its admission still updates its month. Each micro-batch writes
-its updated cells to a table under the batch id; the current counts are the
-latest row per cell. Restarting from the checkpoint resumes offsets and state.
+A stay counts once, however often and however late its copies arrive: the
+query's state holds the id of every stay counted so far, with no age limit. That
+state grows with the stays, so it lives in RocksDB on the executors' disks, spread
+by id, with its changes saved to the checkpoint. The counts themselves are as
+small as the panel. Each micro-batch writes them whole to a new folder and then
+commits that folder, so readers never see half a batch, and a stop at any point
+leaves only folders that no commit names. A restart runs the open batch again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,34 +20,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epipanel.functions.cases import case_flag, recode_age_group
 from epipanel.operators.geography import resolve_zone_county
+from epipanel.session import checked_broadcast
 from epipanel.study import DEFAULT_STUDY, Study
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def counts_stream(
-    stream: DataFrame,
-    xwalk: DataFrame,
-    lookup: DataFrame,
-    study: Study = DEFAULT_STUDY,
-    dedup_delay: str = "7 days",
-) -> DataFrame:
+
+def counts_stream(stream: DataFrame, xwalk: DataFrame, lookup: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The streaming aggregate: period, county, age_group, n, records."""
     kept = stream.where(
         F.col("season").isin(study.seasons)
         & F.col("zip").isNotNull()
         & F.col("age_band").isin(study.bands)
         & F.col("admit_month").between(F.lit(study.start), F.lit(study.end))
-    ).select(
-        "record_id", "zip", "age_band", "admit_month", "rsv", "rsv_prim",
-        # Watermarks need a zoned timestamp; the arrival time is only used to age out dedup state.
-        F.col("loaded_at").cast("timestamp").alias("arrived"),
-    )
-    unique = kept.withWatermark("arrived", dedup_delay).dropDuplicatesWithinWatermark(["record_id"])
-    zm = F.broadcast(
+    ).select("record_id", "zip", "age_band", "admit_month", "rsv", "rsv_prim")
+    zones = checked_broadcast(
         resolve_zone_county(xwalk, lookup, study.state)
         .where(F.col("county").isin(list(study.counties)))
         .select(F.col("zone").alias("zip"), "county")
     )
-    mapped = unique.join(zm, "zip").select(
+    mapped = kept.join(zones, "zip").dropDuplicates(["record_id"]).select(
         F.col("admit_month").alias("period"),
         "county",
         recode_age_group("age_band", study.band_to_group).alias("age_group"),
@@ -56,6 +53,14 @@ def counts_stream(
     )
 
 
+def write_counts(counts: DataFrame, batch_id: int, sink: str) -> None:
+    """Store the counts after a batch in a new folder, then commit it."""
+    path = f"{sink}/counts/{batch_id}-{uuid.uuid4().hex}"
+    counts.write.mode("errorifexists").parquet(path)
+    commit = counts.sparkSession.createDataFrame([(batch_id, path)], "batch long, path string")
+    commit.coalesce(1).write.mode("append").parquet(f"{sink}/commits")
+
+
 def start_counts(
     stream: DataFrame,
     xwalk: DataFrame,
@@ -65,27 +70,31 @@ def start_counts(
     study: Study = DEFAULT_STUDY,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the query; each micro-batch appends its updated cells to ``sink/updates``."""
-    agg = counts_stream(stream, xwalk, lookup, study)
-
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        target = f"{sink}/updates/batch={batch_id}"
-        try:
-            df.sparkSession.read.parquet(target)
-            return  # written by an earlier attempt of this batch
-        except AnalysisException:
-            pass
-        df.write.mode("errorifexists").parquet(target)
-
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    """Start the query, or resume it from ``checkpoint``; the counts go to ``sink``."""
+    counts = counts_stream(stream, xwalk, lookup, study)
+    writer = (
+        counts.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: write_counts(df, batch_id, sink))
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    # A query keeps the settings of its session at the start; the session gets its own back.
+    conf = stream.sparkSession.conf
+    before = {key: conf.get(key, None) for key in STATE_STORE}
+    try:
+        for key, value in STATE_STORE.items():
+            conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
 
 
 def current_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Latest value per cell across the written batches."""
-    updates = spark.read.parquet(f"{sink}/updates")
-    latest = F.max_by(F.struct("n", "records"), "batch")
-    return updates.groupBy("period", "county", "age_group").agg(latest.alias("_v")).select(
-        "period", "county", "age_group", F.col("_v.n").alias("n"), F.col("_v.records").alias("records")
-    )
+    """The counts after the last committed batch; none before the first."""
+    schema = "period date, county string, age_group string, n bigint, records bigint"
+    try:
+        last = spark.read.schema("batch long, path string").parquet(f"{sink}/commits").agg(F.max_by("path", "batch")).first()[0]
+    except AnalysisException:
+        last = None
+    return spark.createDataFrame([], schema) if last is None else spark.read.schema(schema).parquet(last)

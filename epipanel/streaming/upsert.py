@@ -4,9 +4,9 @@ The store keeps, under one folder:
 
 * ``panel/<version>``: the panel after each committed batch (panel-sized, so a
   new version per batch is cheap next to the records);
-* ``ledger/<batch>``: the record ids each batch merged;
-* ``commits/<batch>``: one row naming the panel version and ledger part a
-  batch produced. Only committed outputs are ever read.
+* ``ledger/attempt=<tag>``: the record ids that an attempt at a batch merged;
+* ``commits``: one row per batch naming its panel version and the tag of its
+  ledger part. Only committed outputs are ever read.
 
 A batch adds only stays whose record_id is not in the ledger, so repeated
 deliveries and reruns of a batch change nothing, and the final panel does not
@@ -28,6 +28,7 @@ from epipanel.operators.records import distinct_stays
 from epipanel.study import DEFAULT_STUDY, Study
 
 PANEL_COLUMNS = ("period", "epoch", "county", "age_group", "label", "n", "population")
+STAY_COLUMNS = ("record_id", "zip", "age_band", "season", "admit_month", "rsv", "rsv_prim")
 
 
 class PanelStore:
@@ -44,38 +45,38 @@ class PanelStore:
         self.path = path.rstrip("/")
         self.xwalk, self.lookup, self.acs, self.study = xwalk, lookup, acs, study
 
-    # Commits --------------------------------------------------------------
+    # State ----------------------------------------------------------------
 
-    def commits(self) -> DataFrame | None:
+    def commits(self) -> DataFrame:
+        """One row per committed batch: batch, panel_path, attempt."""
+        schema = "batch int, panel_path string, attempt string"
         try:
-            return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.path}/commits")
+            return self.spark.read.schema(schema).parquet(f"{self.path}/commits")
         except AnalysisException:
-            return None
-
-    def _committed(self) -> list:
-        c = self.commits()
-        return [] if c is None else c.orderBy("batch").collect()
+            return self.spark.createDataFrame([], schema)
 
     def is_committed(self, batch: int) -> bool:
-        return any(r["batch"] == batch for r in self._committed())
-
-    def _commit(self, batch: int, panel_path: str, ledger_path: str) -> None:
-        row = self.spark.createDataFrame(
-            [(batch, panel_path, ledger_path)], "batch int, panel_path string, ledger_path string"
-        )
-        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/commits/{batch}-{uuid.uuid4().hex}")
-
-    # State ----------------------------------------------------------------
+        return not self.commits().where(F.col("batch") == batch).isEmpty()
 
     def current(self) -> DataFrame:
-        rows = self._committed()
-        if not rows:
+        last = self.commits().agg(F.max_by("panel_path", "batch")).first()[0]
+        if last is None:
             raise RuntimeError("store has no committed panel")
-        return self.spark.read.parquet(rows[-1]["panel_path"]).select(*PANEL_COLUMNS)
+        return self.spark.read.parquet(last).select(*PANEL_COLUMNS)
 
     def ledger(self) -> DataFrame:
-        paths = [r["ledger_path"] for r in self._committed()]
-        return self.spark.read.schema("record_id bigint").parquet(*paths)
+        """The ids of all stays merged by committed batches."""
+        parts = self.spark.read.schema("record_id bigint, attempt string").parquet(f"{self.path}/ledger")
+        return parts.join(self.commits().select("attempt"), "attempt", "left_semi").select("record_id")
+
+    def _commit(self, batch: int, panel: DataFrame, merged: DataFrame) -> None:
+        """Write a batch's outputs to fresh paths, then the row that makes them count."""
+        tag = uuid.uuid4().hex
+        panel_path = f"{self.path}/panel/{batch}-{tag}"
+        panel.write.mode("errorifexists").parquet(panel_path)
+        merged.write.mode("errorifexists").parquet(f"{self.path}/ledger/attempt={tag}")
+        row = self.spark.createDataFrame([(batch, panel_path, tag)], "batch int, panel_path string, attempt string")
+        row.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
     # Batches --------------------------------------------------------------
 
@@ -83,32 +84,21 @@ class PanelStore:
         """Batch 0: the panel of ``records`` and the ledger of their record ids."""
         if self.is_committed(0):
             return
-        tag = uuid.uuid4().hex
         panel = county_age_panel(records, self.xwalk, self.lookup, self.acs, self.study).select(*PANEL_COLUMNS)
-        panel_path = f"{self.path}/panel/0-{tag}"
-        ledger_path = f"{self.path}/ledger/0-{tag}"
-        panel.write.mode("errorifexists").parquet(panel_path)
-        records.select("record_id").distinct().write.mode("errorifexists").parquet(ledger_path)
-        self._commit(0, panel_path, ledger_path)
+        self._commit(0, panel, records.select("record_id").distinct())
 
     def merge(self, batch: int, records: DataFrame) -> None:
         """Add the stays of ``records`` not merged before; a committed batch is skipped."""
         if self.is_committed(batch):
             return
-        tag = uuid.uuid4().hex
-        fresh = distinct_stays(records).join(self.ledger(), "record_id", "left_anti")
-        fresh = fresh.persist()
+        stays = distinct_stays(records.select(*STAY_COLUMNS))
+        fresh = stays.join(self.ledger(), "record_id", "left_anti").persist()
         delta = county_group_counts(fresh, self.xwalk, self.lookup, self.study).select(
             F.col("admit_month").alias("period"), "county", "age_group", F.col("n").alias("_dn")
         )
-        cur = self.current()
-        updated = cur.join(delta, ["period", "county", "age_group"], "left").select(
+        updated = self.current().join(delta, ["period", "county", "age_group"], "left").select(
             "period", "epoch", "county", "age_group", "label",
             (F.col("n") + F.coalesce("_dn", F.lit(0))).cast("long").alias("n"), "population",
         )
-        panel_path = f"{self.path}/panel/{batch}-{tag}"
-        ledger_path = f"{self.path}/ledger/{batch}-{tag}"
-        updated.write.mode("errorifexists").parquet(panel_path)
-        fresh.select("record_id").distinct().write.mode("errorifexists").parquet(ledger_path)
-        self._commit(batch, panel_path, ledger_path)
+        self._commit(batch, updated, fresh.select("record_id"))
         fresh.unpersist()
