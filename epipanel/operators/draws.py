@@ -2,14 +2,14 @@
 
 Chain statistics are algebraic aggregates (count, mean, variance, covariance)
 with map-side partial aggregation, so a long chain is never gathered into one
-task. Iterations are numbered from 1 without gaps within a chain, which lets
-windows over iterations be expressed as filters on ``iter``.
+task. Iteration numbers may start anywhere and have gaps, as thinned draws do:
+diagnostics count the draws of a chain in their order.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -369,13 +369,12 @@ def draw_boxplot(pk: DataFrame) -> DataFrame:
     return out
 
 
-def draw_density(pk: DataFrame, points: int = 512, cut: float = 3.0, reach: float = 10.0) -> DataFrame:
+def draw_density(pk: DataFrame, points: int = 512, cut: float = 3.0) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points from min - cut h to max + cut h.
 
-    h = 0.9 min(sd, IQR / 1.34) n^-0.2 (sd when that minimum is 0). Each draw
-    contributes only to grid points within ``reach`` bandwidths, where the kernel
-    is above exp(-reach^2 / 2) (below double precision relative to the peak), so
-    the work is linear in the number of draws.
+    h = 0.9 min(sd, IQR / 1.34) n^-0.2 (sd when that minimum is 0). Every draw
+    counts at every grid point. Tasks add their draws up to one curve per key and
+    batch, so only curves are shuffled.
     """
     keys = ["model", "series"]
     q = grouped_quantiles(pk, keys, "peak", (0.25, 0.75), names=("q1", "q3"))
@@ -385,24 +384,33 @@ def draw_density(pk: DataFrame, points: int = 512, cut: float = 3.0, reach: floa
     m = F.least(F.col("sd"), (F.col("q3") - F.col("q1")) / 1.34)
     h = 0.9 * F.when(m > 0, m).otherwise(F.col("sd")) * F.pow(F.col("n").cast("double"), -0.2)
     st, nk = _counted(st.withColumn("h", h))
-    st = st.withColumn("x0", F.col("vmin") - cut * F.col("h")).withColumn(
+    grid = st.withColumn("x0", F.col("vmin") - cut * F.col("h")).withColumn(
         "step", ((F.col("vmax") + cut * F.col("h")) - F.col("x0")) / (points - 1)
+    ).select(*keys, "n", "h", "x0", "step")
+
+    def curves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for (model, series), part in batch.groupby(keys, dropna=False):
+                h, x0, step = part[["h", "x0", "step"]].iloc[0]
+                x = x0 + step * np.arange(points)
+                curve = np.zeros(points)
+                for peaks in np.array_split(part["peak"].to_numpy(), -(-len(part) // 1024)):
+                    curve += np.exp(-0.5 * ((x - peaks[:, None]) / h) ** 2).sum(axis=0)
+                rows.append((model, series, curve))
+            yield pd.DataFrame(rows, columns=[*keys, "curve"])
+
+    spread = pk.select(*keys, "peak").join(_keyed(grid, nk), keys).where(F.col("h") > 0)
+    sums = (
+        spread.mapInPandas(curves, "model string, series string, curve array<double>")
+        .select(*keys, F.posexplode("curve").alias("idx", "_s"))
+        .groupBy(*keys, "idx")
+        .agg(F.sum("_s").alias("_s"))
     )
-    j = pk.join(_keyed(st.select(*keys, "n", "h", "x0", "step"), nk), keys).where(F.col("h") > 0)
-    first = F.greatest(F.ceil((F.col("peak") - reach * F.col("h") - F.col("x0")) / F.col("step")), F.lit(0)).cast("int")
-    last = F.least(F.floor((F.col("peak") + reach * F.col("h") - F.col("x0")) / F.col("step")), F.lit(points - 1)).cast("int")
-    contrib = j.select(*keys, "n", "h", "x0", "step", "peak", F.explode(F.sequence(first, last)).alias("idx"))
-    x = F.col("x0") + F.col("idx") * F.col("step")
-    z = (x - F.col("peak")) / F.col("h")
-    kern = F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
-    dens = contrib.groupBy(*keys, "idx").agg(F.sum(kern).alias("_s"), F.first("n").alias("n"), F.first("h").alias("h"))
-    grid = st.select(*keys, "x0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("idx"))
-    out = grid.join(dens.select(*keys, "idx", "_s", "n", "h"), [*keys, "idx"], "left")
-    sth = st.select(*keys, F.col("n").alias("_n"), F.col("h").alias("_h"))
-    out = out.join(_keyed(sth, nk), keys)
-    return out.select(
+    cells = grid.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("idx"))
+    return cells.join(sums, [*keys, "idx"], "left").select(
         *keys,
         F.col("idx").cast("int").alias("idx"),
         (F.col("x0") + F.col("idx") * F.col("step")).alias("x"),
-        (F.coalesce("_s", F.lit(0.0)) / (F.col("_n") * F.col("_h"))).alias("density"),
+        (F.coalesce("_s", F.lit(0.0)) / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"),
     )

@@ -142,7 +142,8 @@ def _start_point(y: np.ndarray, j: np.ndarray, offset: np.ndarray, steps: int =
 def sample_series(
     pdf: pd.DataFrame, iters: int, warmup: int, thin: int, seed: int, model: str, use_fraction: bool
 ) -> pd.DataFrame:
-    """Metropolis-within-Gibbs draws for one (series, chain): beta0, beta1, trans, tau, phase.
+    """Metropolis-within-Gibbs draws for one (series, chain): beta0, beta1, trans, tau and
+    the random effect phi of every epoch.
 
     Random effects phi_j are updated one at a time by random-walk steps, the
     regression terms jointly by an adaptive random walk during warm-up. A shift
@@ -204,12 +205,16 @@ def sample_series(
             step = step * (1.2 if rate > 0.3 else 0.8)
             accepted = 0
         if it > warmup and (it - warmup) % thin == 0:
-            out.append((it, theta[0], theta[1], theta[2], tau))
-    rows = []
-    for it, b0, b1, tr, t in out:
-        for param, v in (("beta0", b0), ("beta1", b1), ("trans", tr), ("tau", t)):
-            rows.append((key[0], key[1], chain, it, param, float(v)))
-    return pd.DataFrame(rows, columns=["county", "age_group", "chain", "iter", "param", "value"])
+            out.append((it, np.concatenate([theta, [tau], phi])))
+    names = ["beta0", "beta1", "trans", "tau", *(f"phi[{int(e)}]" for e in j)]
+    return pd.DataFrame({
+        "county": key[0],
+        "age_group": key[1],
+        "chain": chain,
+        "iter": np.repeat([it for it, _ in out], len(names)).astype(int),
+        "param": names * len(out),
+        "value": np.concatenate([v for _, v in out]) if out else np.zeros(0),
+    })
 
 
 def sample_posterior(

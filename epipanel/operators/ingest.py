@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.cases import season_label, strict_case_flag
@@ -25,13 +25,12 @@ class IngestResult:
 def latest_copy(records: DataFrame) -> DataFrame:
     """One row per record_id: the copy with the latest loaded_at, plus ``copies``.
 
-    A grouped max over a struct led by loaded_at keeps the aggregation algebraic,
-    so copies are reduced map-side before the shuffle on record_id.
+    Both windows share one exchange on record_id and one sort.
     """
-    cols = [c for c in records.columns if c not in ("record_id", "loaded_at")]
-    best = F.max(F.struct(F.col("loaded_at"), *[F.col(c) for c in cols])).alias("_b")
-    agg = records.groupBy("record_id").agg(best, F.count(F.lit(1)).alias("copies"))
-    return agg.select("record_id", *[F.col(f"_b.{c}").alias(c) for c in ["loaded_at", *cols]], "copies")
+    copies = Window.partitionBy("record_id").orderBy(F.col("loaded_at").desc_nulls_last())
+    whole = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = records.withColumn("_nth", F.row_number().over(copies)).withColumn("copies", F.count(F.lit(1)).over(whole))
+    return numbered.where("_nth = 1").drop("_nth")
 
 
 def problems(df: DataFrame) -> F.Column:
@@ -66,6 +65,8 @@ def curate(records: DataFrame, out_dir: str) -> IngestResult:
         "record_id", "zip", "age_band", "season", "admit_month", "rsv", "rsv_prim", "loaded_at",
         F.concat_ws(",", "_why").alias("reason"),
     )
+    # Rebalancing brings a month's rows together and splits months that are too large for a task.
+    good = good.hint("rebalance", F.col("admit_month"))
     curated = write_table(good, f"{out_dir}/curated", partition_by=["admit_month"])
     quarantine = write_table(bad, f"{out_dir}/quarantine")
     counts = stays.agg(

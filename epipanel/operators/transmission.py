@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.mathx import safe_div
 from epipanel.operators.spatial import power_law, unit_pairs, within
-from epipanel.session import checked_broadcast, reliable_checkpoint
+from epipanel.session import reliable_checkpoint
 from epipanel.study import GROUPS
 
 
@@ -110,142 +110,59 @@ def epidemic_pressure(panel: DataFrame, kernel_n: DataFrame, mix_n: DataFrame) -
     return out.select("period", "county", "age_group", p.alias("pressure"), w.alias("within"), (p - w).alias("between"))
 
 
-# Unit counts up to which the spectral radius squares the dense unit matrix
-# (n^3 products per squaring); beyond it, power iteration on the factorised form.
-SQUARING_MAX_UNITS = 2000
-
-
 def spectral_radius(
     phi: DataFrame,
     kernel_n: DataFrame,
     mix_n: DataFrame,
     groups: Sequence[str] = GROUPS,
-    squarings: int = 6,
-    tol: float = 1e-9,
-) -> float:
-    """Largest |eigenvalue| of M(u, s) = phi_u * w(s -> u).
-
-    Small unit sets go through :func:`spectral_radius_squaring`, larger ones
-    through :func:`spectral_radius_power`.
-    """
-    n_units = phi.count()
-    if n_units <= SQUARING_MAX_UNITS:
-        return spectral_radius_squaring(phi, kernel_n, mix_n, groups, squarings, tol)
-    return spectral_radius_power(phi, kernel_n, mix_n, tol=tol)
-
-
-def _matmul(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Sparse product of (i, j, v) tables: one join on the inner index, one sum."""
-    left = a.select("i", F.col("j").alias("k"), F.col("v").alias("va"))
-    right = b.select(F.col("i").alias("k"), "j", F.col("v").alias("vb"))
-    return left.join(right, "k").groupBy("i", "j").agg(F.sum(F.col("va") * F.col("vb")).alias("v"))
-
-
-def spectral_radius_squaring(
-    phi: DataFrame,
-    kernel_n: DataFrame,
-    mix_n: DataFrame,
-    groups: Sequence[str] = GROUPS,
-    squarings: int = 6,
-    tol: float = 1e-9,
-    max_rounds: int = 50,
-) -> float:
-    """Spectral radius by repeated squaring, then power steps with M^(2^squarings).
-
-    M is stored as a sparse (i = destination unit, j = source unit, v) table.
-    Each squaring is one join and one sum, scaled by its largest entry and
-    checkpointed. A power step with A = M^(2^s) shrinks the error by the
-    eigenvalue ratio to the power 2^s, so a few steps reach ``tol``; the
-    estimate is sum(M y) / sum(y) with y = A^k 1, which needs no scale factors.
-    The driver reads one scalar per squaring and two per step.
-    """
-    unit = F.concat_ws("\u0001", "county", "age_group")
-    w = unit_weights(kernel_n, mix_n, groups).where(F.col("weight") > 0)
-    ph = phi.select(F.col("county").alias("dst_county"), F.col("age_group").alias("dst_group"), "phi")
-    m = w.join(checked_broadcast(ph), ["dst_county", "dst_group"]).select(
-        F.concat_ws("\u0001", "dst_county", "dst_group").alias("i"),
-        F.concat_ws("\u0001", "src_county", "src_group").alias("j"),
-        (F.col("phi") * F.col("weight")).alias("v"),
-    ).where(F.col("v") > 0)
-    m = reliable_checkpoint(m)
-    a = m
-    for _ in range(squarings):
-        sq = reliable_checkpoint(_matmul(a, a))
-        top = sq.agg(F.max("v")).first()[0]
-        if not top:
-            return 0.0
-        a = sq.select("i", "j", (F.col("v") / F.lit(float(top))).alias("v"))
-
-    def apply(mat: DataFrame, y: DataFrame) -> DataFrame:
-        return mat.join(y.select(F.col("u").alias("j"), "y"), "j").groupBy("i").agg(F.sum(F.col("v") * F.col("y")).alias("y")).select(
-            F.col("i").alias("u"), "y"
-        )
-
-    def total(y: DataFrame) -> float:
-        s = y.agg(F.sum("y")).first()[0]
-        return 0.0 if s is None else float(s)
-
-    y = reliable_checkpoint(phi.select(unit.alias("u"), F.lit(1.0).alias("y")))
-    est = None
-    for _ in range(max_rounds):
-        y = reliable_checkpoint(apply(a, y))
-        sy = total(y)
-        if sy == 0:
-            return 0.0
-        y = y.select("u", (F.col("y") / F.lit(sy)).alias("y"))
-        value = total(apply(m, y))
-        if est is not None and abs(value - est) <= tol * max(abs(value), 1e-300):
-            return value
-        est = value
-    return float(est)
-
-
-def spectral_radius_power(
-    phi: DataFrame,
-    kernel_n: DataFrame,
-    mix_n: DataFrame,
-    max_steps: int = 400,
-    block: int = 10,
     tol: float = 1e-9,
+    block: int = 4,
+    max_steps: int = 4000,
 ) -> float:
     """Largest |eigenvalue| of M(u, s) = phi_u * w(s -> u) by power iteration.
 
-    ``phi`` has columns county, age_group, phi (non-negative). Each step is a
-    join-and-sum on the edge tables and refers to the previous vector once, so
-    the plan grows linearly within a block; every block ends in a reliable
-    checkpoint. The driver reads only two vector sums per block: for a
-    non-negative matrix their ratio converges to the spectral radius.
+    ``phi`` has columns county, age_group, phi (non-negative). The unit matrix is
+    never built: a county's values for all groups are columns of one row, so a
+    step is one join over county edges and one sum, after which the groups mix in
+    expressions. Each ``block`` of steps ends in a checkpoint. For a non-negative
+    matrix the growth of the vector's sum converges to the spectral radius by a
+    steady factor, so three estimates in a row tell the limit (Aitken's method).
+    Raises an error if that has not settled to ``tol`` after ``max_steps``.
     """
-
-    # The inputs are unit- and edge-sized; materialise them once instead of per step.
-    phi = reliable_checkpoint(phi.select("county", "age_group", "phi"))
-    kernel_n = reliable_checkpoint(kernel_n)
-    mix_n = reliable_checkpoint(mix_n)
+    g = range(len(groups))
+    share = {(r["src_group"], r["dst_group"]): r["c"] for r in mix_n.select("src_group", "dst_group", "c").collect()}
+    factors = phi.groupBy(F.col("county").alias("dst")).agg(
+        *[F.coalesce(F.max(F.when(F.col("age_group") == groups[i], F.col("phi"))), F.lit(0.0)).alias(f"p{i}") for i in g]
+    )
+    edges = kernel_n.where(F.col("dn") > 0).select(F.col("src_county").alias("src"), F.col("dst_county").alias("dst"), "dn")
+    edges = reliable_checkpoint(edges.join(factors, "dst"))
 
     def step(x: DataFrame) -> DataFrame:
-        y = spread(x, kernel_n, mix_n).join(F.broadcast(phi), ["county", "age_group"])
-        return y.select("county", "age_group", (F.col("phi") * F.col("y")).alias("x"))
+        sums = [F.sum(F.col("dn") * F.col(f"x{i}")).alias(f"s{i}") for i in g]
+        spread_out = edges.join(x, "src").groupBy("dst").agg(*sums, *[F.first(f"p{i}").alias(f"p{i}") for i in g])
+        mixed = [sum((F.col(f"s{i}") * float(share.get((groups[i], groups[j])) or 0.0) for i in g), F.lit(0.0)) for j in g]
+        return spread_out.select(F.col("dst").alias("src"), *[(F.col(f"p{j}") * mixed[j]).alias(f"x{j}") for j in g])
 
     def total(x: DataFrame) -> float:
-        v = x.agg(F.sum("x").alias("s")).first()["s"]
-        return 0.0 if v is None else float(v)
-
-    x = reliable_checkpoint(phi.select("county", "age_group", F.lit(1.0).alias("x")))
-    est = None
-    steps = 0
-    while steps < max_steps:
-        for _ in range(block - 1):
+        return float(x.agg(F.sum(sum((F.col(f"x{i}") for i in g), F.lit(0.0)))).first()[0] or 0.0)
+
+    x = factors.select(F.col("dst").alias("src"), *[F.lit(1.0).alias(f"x{i}") for i in g])
+    size = total(x)
+    growth: list[float] = []
+    limits: list[float] = []
+    for _ in range(0, max_steps, block):
+        x = x.select("src", *[(F.col(f"x{i}") / size).alias(f"x{i}") for i in g])
+        for _ in range(block):
             x = step(x)
         x = reliable_checkpoint(x)
-        sx = total(x)
-        if sx == 0:
+        size = total(x)
+        if size == 0:
             return 0.0
-        y = reliable_checkpoint(step(x))
-        sy = total(y)
-        steps += block
-        value = sy / sx
-        x = y.select("county", "age_group", (F.col("x") / F.lit(sy if sy > 0 else 1.0)).alias("x"))
-        if est is not None and abs(value - est) < tol:
-            return value
-        est = value
-    return float(est)
+        growth.append(size ** (1 / block))
+        if len(growth) >= 3:
+            a, b, c = growth[-3:]
+            bend = (c - b) - (b - a)
+            limits.append(c - (c - b) ** 2 / bend if bend else c)
+        if len(limits) >= 2 and abs(limits[-1] - limits[-2]) <= tol * limits[-1]:
+            return limits[-1]
+    raise RuntimeError(f"the spectral radius did not settle in {max_steps} steps; last estimates {limits[-2:]}")

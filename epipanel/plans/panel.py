@@ -2,6 +2,8 @@
 
 Each function takes a Spark session and the folder holding the input tables and
 returns a DataFrame. Study parameters default to the study the library serves.
+Queries on the panel build it from the records, or use the panel ``stored`` earlier
+by ``build_county_age_panel`` if it is given.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ from epipanel.sources import tables
 from epipanel.study import DEFAULT_STUDY, Study
 
 
-def _panel(spark: SparkSession, root: str, study: Study) -> DataFrame:
+def _panel(spark: SparkSession, root: str, study: Study, stored: DataFrame | None) -> DataFrame:
+    if stored is not None:
+        return stored
     t = tables(spark, root)
     return panel.county_age_panel(t.case_records, t.zone_county_xwalk, t.zip_lookup, t.acs_estimates, study)
 
@@ -176,62 +180,63 @@ def parse_unit_label(spark: SparkSession, root: str, study: Study = DEFAULT_STUD
 # Panel ---------------------------------------------------------------------
 
 
-def build_county_age_panel(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def build_county_age_panel(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY, path: str | None = None) -> DataFrame:
     """The gap-free month x county x group panel, written partitioned by age group."""
-    p = _panel(spark, root, study)
-    return write_table(p, f"{run_dir(spark, 'county_age_panel')}/panel", partition_by=["age_group"])
+    p = _panel(spark, root, study, None)
+    return write_table(p, path or f"{run_dir(spark, 'county_age_panel')}/panel", partition_by=["age_group"])
 
 
-def build_area_age_series(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def build_area_age_series(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY, stored: DataFrame | None = None) -> DataFrame:
     """Area-wide monthly series per group with population and reporting fraction, written."""
     t = tables(spark, root)
-    s = panel.area_age_series(_panel(spark, root, study), t.reporting_rates, study)
+    s = panel.area_age_series(_panel(spark, root, study, stored), t.reporting_rates, study)
     return write_table(s, f"{run_dir(spark, 'area_age_series')}/series")
 
 
-def period_totals(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def period_totals(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY, stored: DataFrame | None = None) -> DataFrame:
     """Monthly totals overall and per group as one grouping-sets result."""
-    return panel.period_totals(_panel(spark, root, study))
+    return panel.period_totals(_panel(spark, root, study, stored))
 
 
 def high_burden_counties(
-    spark: SparkSession, root: str, threshold: float = 500, study: Study = DEFAULT_STUDY
+    spark: SparkSession, root: str, threshold: float = 500, study: Study = DEFAULT_STUDY,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Monthly series of counties whose total is strictly above ``threshold``."""
-    return panel.high_burden_counties(_panel(spark, root, study), threshold)
+    return panel.high_burden_counties(_panel(spark, root, study, stored), threshold)
 
 
-def annual_incidence(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def annual_incidence(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY, stored: DataFrame | None = None) -> DataFrame:
     """Average annual cases per 100,000 per unit and per county."""
-    return panel.annual_incidence(_panel(spark, root, study), study.n_months)
+    return panel.annual_incidence(_panel(spark, root, study, stored), study.n_months)
 
 
-def count_range(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def count_range(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY, stored: DataFrame | None = None) -> DataFrame:
     """Smallest and largest monthly cell and zero cells, per group and overall."""
-    return panel.count_range(_panel(spark, root, study))
+    return panel.count_range(_panel(spark, root, study, stored))
 
 
-def lagged_counts(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def lagged_counts(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY, stored: DataFrame | None = None) -> DataFrame:
     """Each panel cell with the previous month's count of its unit."""
-    return panel.lagged_counts(_panel(spark, root, study))
+    return panel.lagged_counts(_panel(spark, root, study, stored))
 
 
-def incidence_map(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def incidence_map(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY, stored: DataFrame | None = None) -> DataFrame:
     """Study counties x groups with shapes, population and annual incidence."""
     t = tables(spark, root)
-    inc = panel.annual_incidence(_panel(spark, root, study), study.n_months).where(F.col("age_group").isNotNull())
+    inc = panel.annual_incidence(_panel(spark, root, study, stored), study.n_months).where(F.col("age_group").isNotNull())
     shapes = t.county_shapes.select(F.col("county_name").alias("county"), "rings")
     return inc.join(F.broadcast(shapes), "county", "left").select("county", "age_group", "rings", "population", "incidence")
 
 
-def pivot_wide_panel(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def pivot_wide_panel(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY, stored: DataFrame | None = None) -> DataFrame:
     """The panel as one row per month with a label -> count map."""
-    return reshape.pivot_wide(_panel(spark, root, study))
+    return reshape.pivot_wide(_panel(spark, root, study, stored))
 
 
-def series_vectors(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def series_vectors(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY, stored: DataFrame | None = None) -> DataFrame:
     """One count vector and population per county series and per area-wide group series."""
-    p = _panel(spark, root, study)
+    p = _panel(spark, root, study, stored)
     area = p.groupBy("epoch", "age_group").agg(
         F.sum("n").cast("long").alias("n"), F.sum("population").cast("long").alias("population")
     ).withColumn("county", F.lit("all"))
@@ -241,14 +246,14 @@ def series_vectors(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY)
     return reshape.series_vectors(both, ["county", "age_group"])
 
 
-def ordered_panel_preview(spark: SparkSession, root: str, k: int = 6, study: Study = DEFAULT_STUDY) -> DataFrame:
+def ordered_panel_preview(spark: SparkSession, root: str, k: int = 6, study: Study = DEFAULT_STUDY, stored: DataFrame | None = None) -> DataFrame:
     """The first ``k`` panel rows in group-level, county, month order."""
-    return panel.ordered_preview(_panel(spark, root, study), study, k)
+    return panel.ordered_preview(_panel(spark, root, study, stored), study, k)
 
 
-def county_season_totals(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def county_season_totals(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY, stored: DataFrame | None = None) -> DataFrame:
     """Cases, peak month and incidence per season, county and group."""
-    return panel.county_season_totals(_panel(spark, root, study))
+    return panel.county_season_totals(_panel(spark, root, study, stored))
 
 
 def top_zones_by_cases(spark: SparkSession, root: str, k: int = 5, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -25,9 +25,11 @@ def _weights_parts(spark: SparkSession, root: str, study: Study, rho: float = 2.
     return kernel, mix
 
 
-def _panel(spark: SparkSession, root: str, study: Study) -> DataFrame:
-    """The panel, checkpointed: model queries read it several times, and the
-    records behind it are the only large input."""
+def _panel(spark: SparkSession, root: str, study: Study, stored: DataFrame | None) -> DataFrame:
+    """The stored panel if given, else one built and checkpointed: model queries read
+    it several times, and the records behind it are the only large input."""
+    if stored is not None:
+        return stored
     t = tables(spark, root)
     p = panel.county_age_panel(t.case_records, t.zone_county_xwalk, t.zip_lookup, t.acs_estimates, study)
     return reliable_checkpoint(p)
@@ -108,15 +110,17 @@ def build_transmission_weights(
     return write_table(w, f"{run_dir(spark, 'transmission_weights')}/weights")
 
 
-def epidemic_pressure(spark: SparkSession, root: str, rho: float = 2.0, study: Study = DEFAULT_STUDY) -> DataFrame:
+def epidemic_pressure(
+    spark: SparkSession, root: str, rho: float = 2.0, study: Study = DEFAULT_STUDY, stored: DataFrame | None = None
+) -> DataFrame:
     """Weighted sum of last month's counts arriving at each unit, within and between."""
     kernel, mix = _weights_parts(spark, root, study, rho)
-    return transmission.epidemic_pressure(_panel(spark, root, study), kernel, mix)
+    return transmission.epidemic_pressure(_panel(spark, root, study, stored), kernel, mix)
 
 
-def _fixed_components(spark: SparkSession, root: str, study: Study, params: scoring.LinearParams, rho: float):
+def _fixed_components(spark: SparkSession, root: str, study: Study, params: scoring.LinearParams, rho: float, stored: DataFrame | None):
     t = tables(spark, root)
-    p = _panel(spark, root, study)
+    p = _panel(spark, root, study, stored)
     kernel, mix = _weights_parts(spark, root, study, rho)
     pressure = transmission.epidemic_pressure(p, kernel, mix)
     units = params.unit_table(population.share_of_total(t.acs_estimates, study))
@@ -130,9 +134,10 @@ def model_loglik_fixed(
     k: int = 38,
     rho: float = 2.0,
     study: Study = DEFAULT_STUDY,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Negative-binomial log-likelihood, parameter count and AIC at given parameters."""
-    ll = scoring.negbin_loglik(_fixed_components(spark, root, study, params, rho))
+    ll = scoring.negbin_loglik(_fixed_components(spark, root, study, params, rho, stored))
     return ll.select("loglik", F.lit(k).cast("int").alias("k"), (-2.0 * F.col("loglik") + 2.0 * k).alias("aic"))
 
 
@@ -142,9 +147,10 @@ def fitted_components(
     params: scoring.LinearParams = scoring.LinearParams(),
     rho: float = 2.0,
     study: Study = DEFAULT_STUDY,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Endemic, within-unit and between-unit parts of the mean per month at three grains."""
-    return scoring.components_by_grain(_fixed_components(spark, root, study, params, rho))
+    return scoring.components_by_grain(_fixed_components(spark, root, study, params, rho, stored))
 
 
 def dominant_eigenvalue(
@@ -188,6 +194,7 @@ def harmonic_score(
     params: dict[str, tuple[float, float, float]] | None = None,
     use_fraction: bool = False,
     study: Study = DEFAULT_STUDY,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Poisson log-likelihood of the harmonic model per group series at given parameters.
 
@@ -197,5 +204,5 @@ def harmonic_score(
     params = params or {}
     rows = [(g, *params.get(g, (-10.0, 0.0, 0.0))) for g in study.groups]
     par = spark.createDataFrame(rows, "age_group string, beta0 double, beta1 double, trans double")
-    series = panel.area_age_series(_panel(spark, root, study), t.reporting_rates, study)
+    series = panel.area_age_series(_panel(spark, root, study, stored), t.reporting_rates, study)
     return scoring.harmonic_score(series, par, use_fraction)

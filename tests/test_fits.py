@@ -61,7 +61,7 @@ def test_endemic_fit_recovers_parameters(spark):
                 panel_rows.append((p, i + 1, c, grp, int(y)))
     panel = spark.createDataFrame(panel_rows, "period date, epoch int, county string, age_group string, n long")
     shares = spark.createDataFrame(share_rows, "county string, age_group string, g int, r int, e double, log_e double")
-    res = endemic.fit(panel, shares, None, None, endemic.ModelSpec("ma0", epidemic=False), groups, counties)
+    res = endemic.fit(panel, shares, None, None, endemic.ModelSpec("endemic", epidemic=False), groups, counties)
     se = res.se()
     truth = {
         "1": alpha, "grp:g1": a_g[1], "county:c1": a_r[1], "county:c2": a_r[2],
@@ -209,8 +209,58 @@ def test_harmonic_sampler_mixes_and_finds_the_peak(spark):
     rows = [("x", "g", int(e), int(n), 100000, 1.0) for e, n in zip(j, rng.poisson(lam))]
     series = spark.createDataFrame(rows, "county string, age_group string, epoch int, n long, population long, fraction double")
     d = harmonic.sample_posterior(series, chains=4, iters=3000, warmup=1000, thin=5, seed=7, model="jags")
-    d = d.select("model", F.col("age_group").alias("series"), "param", "chain", "iter", "value").cache()
+    assert d.where("param like 'phi[%'").count() == 4 * 400 * 120
+    d = d.where("param not like 'phi[%'").select("model", F.col("age_group").alias("series"), "param", "chain", "iter", "value").cache()
     gr = {r.param: r.psrf for r in draws.gelman_rubin(d, later_half=False).collect()}
     assert gr["trans"] < 1.1 and gr["beta0"] < 1.1 and gr["beta1"] < 1.1, gr
     peak = d.where(F.col("param") == "trans").select(F.avg(draws.peak_month()).alias("p")).first().p
     assert peak == pytest.approx(0.55 * 12, abs=0.3)
+
+
+def test_epidemic_fits_recover_planted_spread(spark):
+    # Made-up counts on a line of five counties with two groups: each month's mean has an endemic
+    # part and a share of last month's counts, spread by distance (rho = 1.5) and contacts.
+    rng = np.random.default_rng(21)
+    groups, counties, months = ["g0", "g1"], list("ABCDE"), _months(300)
+    hops = np.abs(np.subtract.outer(range(5), range(5)))
+    contacts = np.array([[0.75, 0.25], [0.4, 0.6]])
+    e = rng.uniform(0.05, 0.3, (5, 2))
+    alpha, phi, psi, rho = 5.0, 0.6, 0.05, 1.5
+    kernel = (hops + 1.0) ** -rho
+    kernel /= kernel.sum(axis=1, keepdims=True)
+    y = np.full((5, 2), 30.0)
+    rows = []
+    for i, p in enumerate(months):
+        mu = e * math.exp(alpha + 0.5 * math.sin(2 * math.pi * i / 12)) + phi * kernel.T @ y @ contacts
+        y = rng.negative_binomial(1 / psi, 1 / (1 + psi * mu)).astype(float)
+        rows += [(p, i + 1, c, g, int(y[r, k])) for r, c in enumerate(counties) for k, g in enumerate(groups)]
+    panel = spark.createDataFrame(rows, "period date, epoch int, county string, age_group string, n long")
+    shares = spark.createDataFrame(
+        [(c, g, k, r, float(e[r, k]), math.log(e[r, k])) for r, c in enumerate(counties) for k, g in enumerate(groups)],
+        "county string, age_group string, g int, r int, e double, log_e double",
+    )
+    edges = spark.createDataFrame(
+        [(a, b, int(hops[i, j])) for i, a in enumerate(counties) for j, b in enumerate(counties)], "src_county string, dst_county string, hops int"
+    )
+    block = spark.createDataFrame(
+        [(a, b, 10 * float(contacts[i, j]), float(contacts[i, j])) for i, a in enumerate(groups) for j, b in enumerate(groups)],
+        "src_group string, dst_group string, contacts double, share double",
+    )
+
+    def fit(spec, start=None):
+        return endemic.fit(panel, shares, edges, block, spec, groups, counties, start)
+
+    res = fit(endemic.ModelSpec("power_law"))
+    assert res.converged
+    se = dict(zip(res.terms, res.se()))
+    truth = {
+        "1": alpha, "grp:g1": 0.0, "county:C": 0.0, "sin:g0": 0.5, "cos:g1": 0.0, "epi:1": math.log(phi), "epi:grp:g1": 0.0,
+        "epi:log_e": 0.0, "log_rho": math.log(rho), "psi:g0": math.log(psi), "psi:g1": math.log(psi),
+    }
+    for term, value in truth.items():
+        assert abs(res.value(term) - value) < 4 * se[term], (term, res.value(term), value, se[term])
+    assert se["log_rho"] < 0.5  # the data do tell the distance apart
+    # Models that leave out the spread or the contacts fit worse.
+    warm = dict(zip(res.terms, map(float, res.estimate)))
+    assert res.aic < fit(endemic.ModelSpec("no_mixing", mixing="none"), warm).aic
+    assert res.aic < fit(endemic.ModelSpec("endemic", epidemic=False), warm).aic

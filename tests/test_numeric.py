@@ -220,10 +220,13 @@ def _random_transmission(spark, seed: int):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_spectral_radius_matches_dense_eigenvalues(spark, seed):
     ph, kernel, mix, groups, want = _random_transmission(spark, seed)
-    assert transmission.spectral_radius_squaring(ph, kernel, mix, groups) == pytest.approx(want, rel=1e-8)
-    if seed == 1:
-        # The power-iteration path for large unit sets.
-        assert transmission.spectral_radius_power(ph, kernel, mix) == pytest.approx(want, rel=1e-7)
+    assert transmission.spectral_radius(ph, kernel, mix, groups) == pytest.approx(want, rel=1e-9)
+
+
+def test_spectral_radius_reports_when_it_does_not_settle(spark):
+    ph, kernel, mix, groups, _ = _random_transmission(spark, 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        transmission.spectral_radius(ph, kernel, mix, groups, block=2, max_steps=4)
 
 
 def _fit_result(spec, terms, est, cov):
