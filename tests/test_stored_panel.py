@@ -33,3 +33,17 @@ def test_search_finds_the_peak_wherever_it_lies(peak):
 
 def test_search_ends_where_a_function_levels_off():
     assert models.maximise(lambda xs: [-math.exp(-x) for x in xs], [1.0]) >= 4
+
+
+def test_coefficient_report_of_any_model(spark):
+    root = data_dir("sf0.001")
+    fit = {r.term: r for r in models.endemic_fit(spark, root).collect()}
+    report = {r.term: r for r in models.coefficient_report(spark, root, model="endemic").collect()}
+    group = next(t for t in fit if t.startswith("sin:")).removeprefix("sin:")
+    sine, cosine = fit[f"sin:{group}"].estimate, fit[f"cos:{group}"].estimate
+    assert report["1"].estimate == pytest.approx(math.exp(fit["1"].estimate))
+    assert report["1"].se == pytest.approx(math.exp(fit["1"].estimate) * fit["1"].se)
+    assert report[f"amplitude:{group}"].estimate == pytest.approx(math.hypot(sine, cosine))
+    assert report[f"shift:{group}"].estimate == pytest.approx(math.atan2(cosine, sine))
+    with pytest.raises(ValueError, match="no model named"):
+        models.coefficient_report(spark, root, model="other")
