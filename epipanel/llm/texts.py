@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled in one NumPy pass. Temporary arrays take about 50 bytes a character.
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 18
 
 # An odd multiplier for polynomial hashes modulo 2**64, and its inverse.
 _BASE = 0x9E3779B97F4A7C15
