@@ -5,6 +5,8 @@ them as possible; the signs are the code. A code is split into bytes, and each
 byte has its own index. Codes within a Hamming radius differ by at most a fair
 share of it in some byte, so probing every byte's index for values that near
 finds them all. What is found is ranked by the cosine of the original vectors.
+Each query has its own radius: the one within which vectors as near as the ones
+found so far have their codes.
 
 Vectors and queries are dealt out in blocks, and every block of queries searches
 the index of every block of vectors, so no task holds more than two blocks.
@@ -19,33 +21,46 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epipanel.llm.texts import stretches
+
 VECTOR_BLOCK = 2048
 QUERY_BLOCK = 512
+ANGLES = 64
 
 _DIFFERENCE = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)).astype(np.int64)
 
 
 @dataclass
 class Codes:
-    """The rotation that makes codes, and the radius to search."""
+    """The rotation that makes codes, and how far codes differ at each angle."""
 
     rotation: np.ndarray
-    radius: int
+    reach: np.ndarray  # radius to search for vectors at an angle, by equal steps from 0 to 180 degrees
 
     def encode(self, unit: np.ndarray) -> np.ndarray:
         """Codes of unit vectors, a row of bytes each."""
         return np.packbits(unit @ self.rotation > 0, axis=1)
 
+    def radius(self, cosine: float) -> int:
+        """The radius that finds vectors of this cosine or a higher one."""
+        return int(self.reach[_steps(cosine)])
+
+
+def _steps(cosine: np.ndarray | float) -> np.ndarray:
+    """Angles in whole steps."""
+    return (np.arccos(np.clip(cosine, -1, 1)) * (ANGLES / np.pi)).astype(np.int64)
+
 
 def unit_vectors(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
-def fit_codes(x: np.ndarray, neighbours: int, recall: float = 0.97, bits: int = 64, steps: int = 30, probes: int = 300) -> Codes:
-    """Learn a rotation from sample vectors, and the least radius that finds this share of true neighbours in them.
+def fit_codes(x: np.ndarray, recall: float = 0.97, bits: int = 64, steps: int = 30, probes: int = 300, pairs: int = 1000) -> Codes:
+    """Learn a rotation from sample vectors, and the least radius that finds this share of the vectors at each angle.
 
-    Neighbours lie closer in a larger table than in its sample, so the radius
-    errs on the safe side.
+    The radii are measured between ``probes`` vectors, drawn evenly from the
+    sample, and the whole sample. An angle with fewer than ``pairs`` pairs takes in
+    the next wider ones; where those are too few as well, all codes are searched.
     """
     unit = unit_vectors(x)
     values, axes = np.linalg.eigh(unit.T @ unit)
@@ -55,15 +70,19 @@ def fit_codes(x: np.ndarray, neighbours: int, recall: float = 0.97, bits: int =
     for _ in range(steps):  # turn towards the nearest signs, then fit the signs again
         u, _, v = np.linalg.svd(np.sign(main @ turn).T @ main)
         turn = (u @ v).T
-    codes = Codes(axes @ turn, 0)
+    codes = Codes(axes @ turn, np.full(ANGLES + 1, bits))
     code = codes.encode(unit)
-    far = []
-    for i in range(min(probes, len(unit))):
-        cosine = unit @ unit[i]
-        cosine[i] = -2
-        near = np.argsort(-cosine)[: min(neighbours, len(unit) - 1)]
-        far.append(np.bitwise_count(code[near] ^ code[i]).sum(1))
-    codes.radius = int(np.quantile(np.concatenate(far), recall, method="higher")) if len(unit) > 1 else 0
+    seen = np.zeros((ANGLES + 1, bits + 1), np.int64)  # pairs by angle and by differing bits
+    for i in np.random.default_rng(6).permutation(len(unit))[:probes]:
+        others = np.arange(len(unit)) != i
+        np.add.at(seen, (_steps(unit[others] @ unit[i]), np.bitwise_count(code[others] ^ code[i]).sum(1)), 1)
+    for angle in range(ANGLES + 1):
+        wider = seen[angle:].cumsum(0)
+        enough = np.flatnonzero(wider.sum(1) >= pairs)
+        if len(enough):
+            found = wider[enough[0]].cumsum()
+            codes.reach[angle] = np.argmax(found >= recall * found[-1])
+    codes.reach = np.maximum.accumulate(codes.reach)
     return codes
 
 
@@ -73,34 +92,39 @@ class Index:
     def __init__(self, ids: np.ndarray, x: np.ndarray, codes: Codes):
         self.ids, self.x, self.codes = ids, x, codes
         self.length = np.sqrt((x * x).sum(1))
-        self.code = codes.encode(x / self.length[:, None])
-        self.order = np.argsort(self.code, axis=0, kind="stable")
-        self.bounds = [np.searchsorted(c[o], np.arange(257)) for c, o in zip(self.code.T, self.order.T, strict=True)]
+        code = codes.encode(x / self.length[:, None])
+        self.code = np.ascontiguousarray(code.T)
+        order = np.argsort(code, axis=0, kind="stable")
+        self.order = order.T.ravel()  # one byte's index after the other
+        self.bounds = np.stack([np.searchsorted(c[o], np.arange(257)) + i * len(ids) for i, (c, o) in enumerate(zip(self.code, order.T, strict=True))])
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """Places of all vectors whose codes differ in at most ``radius`` bits."""
         found = np.zeros(len(self.ids), bool)
-        for byte, bounds, order in zip(code, self.bounds, self.order.T, strict=True):
-            for value in np.flatnonzero(_DIFFERENCE[byte] <= radius // len(code)):
-                found[order[bounds[value] : bounds[value + 1]]] = True
+        index, value = np.nonzero(_DIFFERENCE[code] <= radius // len(code))
+        begin = self.bounds[index, value]
+        found[self.order[stretches(begin, self.bounds[index, value + 1] - begin)]] = True
         at = np.flatnonzero(found)
-        return at[np.bitwise_count(self.code[at] ^ code).sum(1) <= radius]
+        return at[np.bitwise_count(self.code[:, at] ^ code[:, None]).sum(0) <= radius]
 
     def nearest(self, own: int, x: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and cosines of the nearest vectors but the query's own; the radius grows while too few are found."""
+        """Ids and cosines of the nearest vectors but the query's own; the radius grows until it covers the angle of the last one."""
         length = np.sqrt((x * x).sum())
         code = self.codes.encode((x / length)[None])[0]
         wanted = min(neighbours, int((self.ids != own).sum()))
-        radius = self.codes.radius
+        radius = self.codes.radius(1)  # no angle needs less
         while True:
             at = self.within(code, radius)
             at = at[self.ids[at] != own]
-            if len(at) >= wanted:
-                break
-            radius += len(code)
-        cosine = (self.x[at] * x).sum(1) / (self.length[at] * length)
-        best = np.lexsort((self.ids[at], -cosine))[:wanted]
-        return self.ids[at[best]], cosine[best]
+            if len(at) < wanted:
+                radius += len(code)
+                continue
+            cosine = (self.x[at] * x).sum(1) / (self.length[at] * length)
+            best = np.lexsort((self.ids[at], -cosine))[:wanted]
+            needed = self.codes.radius(cosine[best[-1]]) if wanted else 0
+            if needed <= radius:
+                return self.ids[at[best]], cosine[best]
+            radius = needed
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +144,9 @@ def nearest_vectors(vectors: DataFrame, queries: Column, neighbours: int = 5, sa
     ``vec_id`` and ``score`` (cosine of the original vectors). Rows whose id or
     vector is null, or whose vector is all zero, holds a null or non-finite
     number or is not of the commonest length take no part. Rows with the same id count
-    as one. Codes are learnt from at most ``sample`` vectors; all are indexed.
+    as one. Codes are learnt from at most ``sample`` vectors; all are indexed. About
+    97% or more of the true neighbours are found: how far to search for vectors at
+    an angle is measured from 300 vectors drawn evenly from that sample.
     """
     result = "query_id long, rank int, vec_id long, score double"
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -132,7 +158,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, neighbours: int = 5, sa
     asked = usable.where(queries)
     row_blocks = -(-lengths["count"] // VECTOR_BLOCK)
     query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    codes = fit_codes(_matrix(usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow())[1], neighbours)
+    codes = fit_codes(_matrix(usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow())[1])
 
     def search(rows: pa.Table, wanted: pa.Table) -> pa.Table:
         found: list[tuple] = []

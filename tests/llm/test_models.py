@@ -69,6 +69,20 @@ def test_vector_search_recall(spark):
     assert hits >= 0.9 * 300 and len(got) == 300
 
 
+def test_vector_search_beside_a_group_of_near_copies(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(size=32) + 1e-3 * rng.normal(size=(1000, 32)), rng.normal(size=(2000, 32))])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = vector_search.nearest_vectors(df, (F.col("vec_id") >= 1000) & (F.col("vec_id") % 20 == 0)).collect()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    hits = 0
+    for q in range(1000, 3000, 20):
+        cosine = unit @ unit[q]
+        cosine[q] = -2
+        hits += len({r.vec_id for r in got if r.query_id == q} & set(np.argsort(-cosine)[:5].tolist()))
+    assert hits >= 0.95 * 500 and len(got) == 500
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     def day(n: int) -> datetime.datetime:
         return datetime.datetime(2024, 1, n)
