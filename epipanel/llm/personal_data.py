@@ -190,24 +190,48 @@ def fit_field(m: Mentions, steps: int = 300) -> Field:
     return Field(**w)
 
 
-def label_mentions(m: Mentions, field: Field, rounds: int = 20) -> np.ndarray:
-    """Kind of each mention (-1 for none) after loopy message passing with damped messages."""
+def similar_ties(m: Mentions) -> np.ndarray:
+    """Pairs of similar mentions, and of each unmatched one with the last match before it and the next one after it.
+
+    So what a pattern has found reaches every repeat at full strength, however many lie between.
+    """
+    pairs = [m.similar]
+    for near, own in (m.similar.T, m.similar.T[::-1]):
+        free = m.kind[own] < 0
+        first = np.arange(len(m.kind))
+        first[own[free]] = near[free]
+        to = first
+        while (to[to] != to).any():
+            to = to[to]
+        far = np.flatnonzero((to != first) & (m.kind[to] >= 0))
+        pairs.append(np.stack([to[far], far], 1))
+    return np.concatenate(pairs)
+
+
+def label_mentions(m: Mentions, field: Field, settled: float = 1e-3) -> np.ndarray:
+    """Kind of each mention (-1 for none) after loopy message passing, until no message changes by more than ``settled``.
+
+    Messages are damped, and more so every 100 rounds, so that those that swing settle too.
+    """
     own = m.traits @ field.traits
     fixed = m.kind >= 0
     own[fixed] = np.where(np.eye(len(KINDS) + 1, dtype=bool)[m.kind[fixed] + 1], 0, -1e9)
     tables = [field.following, field.similar]
-    ways = [(pairs, table) for pairs, table in zip((m.following, m.similar), tables, strict=True)]
+    ways = [(pairs, table) for pairs, table in zip((m.following, similar_ties(m)), tables, strict=True)]
     source = np.concatenate([x for p, _ in ways for x in (p[:, 0], p[:, 1])])
     target = np.concatenate([x for p, _ in ways for x in (p[:, 1], p[:, 0])])
     back = np.concatenate([x + s for (p, _), s in zip(ways, (0, 2 * len(m.following)), strict=True) for x in (np.arange(len(p)) + len(p), np.arange(len(p)))])
     table = np.concatenate([np.broadcast_to(t, (len(p), *t.shape)) for p, w in ways for t in (w, w.T)])
     sent = np.zeros((len(source), own.shape[1]))
     belief = own.copy()
-    for _ in range(rounds if len(source) else 0):
+    change, rounds = np.inf if len(source) else 0, 0
+    while change > settled:
         known = (belief[source] - sent[back])[:, :, None] + table
         top = known.max(1)
         new = top + np.log(np.exp(known - top[:, None]).sum(1))
-        sent = (sent + new - new.max(1, keepdims=True)) / 2
+        step = (new - new.max(1, keepdims=True) - sent) * 0.5 ** (1 + rounds // 100)
+        sent = sent + step
+        change, rounds = np.abs(step).max(), rounds + 1
         belief = own.copy()
         np.add.at(belief, target, sent)
     return belief.argmax(1) - 1

@@ -52,6 +52,18 @@ def test_personal_data_repeats_in_another_form(spark):
     assert clean[900] == "Pay by [card]. Again: [card], room 12" and clean[901] is None
 
 
+def test_every_repeat_learns_of_a_match(spark):
+    # The number is made up for the test. By its looks alone, no mention would count as personal data.
+    kinds = len(personal_data.KINDS) + 1
+    traits = np.zeros((personal_data.TRAITS, kinds))
+    traits[0, 0] = 1.5
+    field = personal_data.Field(traits, np.zeros((kinds, kinds)), 3 * np.eye(kinds))
+    match, again = "Call +1 456 555 2000.", " Again 456 555 2000, room 12." * 60
+    docs = spark.createDataFrame([(1, match + again), (2, again + match), (3, again)], "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.label_documents(personal_data.find_mentions(docs), field).collect()}
+    assert [s.kind for s in got[1]] == [s.kind for s in got[2]] == ["phone"] * 61 and got[3] == []
+
+
 def test_vector_search_recall(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(3000, 16)) + 2 * rng.normal(size=(30, 16)).repeat(100, 0)
