@@ -28,7 +28,20 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by sharing 80% of their five-word shingles."""
+    """Keep one document of each group linked by sharing 80% of their five-word shingles.
+
+    Where a ``doc_id`` repeats, its texts are documents of their own: all are
+    numbered in the order of their ids, and compared under these numbers.
+    """
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _without_near_copies(spark, docs)
+    number = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id()).alias("doc_id")
+    rows = docs.orderBy("doc_id", "text").select(number, "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+    kept = _without_near_copies(spark, write_table(rows, run_dir(spark, "numbered")))
+    return kept.select(*[c if c == "text" else F.col(f"others.`{c}`") for c in docs.columns])
+
+
+def _without_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     found = write_table(near_dedup.near_duplicates(docs), run_dir(spark, "near_copies"))
     return docs.join(checked_broadcast(found.where("not kept").select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
 

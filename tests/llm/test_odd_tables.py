@@ -95,6 +95,15 @@ def test_pipeline_without_documents(spark):
     assert len({r.doc_id for r in rows}) == len(rows) == 1  # both texts count as empty, so one stays
 
 
+def test_near_copies_of_a_repeated_id(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("one", "two", "three")]
+    rows = [(1, texts[0]), (5, texts[0] + " more"), (5, texts[1]), (9, texts[1] + " more"), (9, texts[2]), (None, texts[2])]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], DOCS)
+    got = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert got.columns == docs.columns
+    assert {(r.doc_id, r.text, r.n_chars) for r in got.collect()} == {(i, t, len(t)) for i, t in (rows[0], rows[2], rows[4], rows[5])}
+
+
 def test_pipeline_keeps_clean_documents_once(spark):
     # Made-up prose and junk; the address is made up too.
     rng = np.random.default_rng(1)
