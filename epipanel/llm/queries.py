@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.llm import bpe, exact_dedup, near_dedup, packing, personal_data, piece_counts, quality, toxicity, vector_search
+from epipanel.llm import bpe, exact_dedup, lexical_search, near_dedup, packing, personal_data, piece_counts, pivot_search, quality, toxicity, vector_search
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -79,6 +79,16 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return vector_search.nearest_vectors(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def largest_embedding_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest integer inner products of every fiftieth vector with all others."""
+    return pivot_search.largest_products(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def best_matching_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match the words of each benchmark item best."""
+    return lexical_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
 def documents_with_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data of every document: how many pattern matches of each kind, their digest, and all spans."""
     found = personal_data.personal_data(table(spark, root, "documents"))
