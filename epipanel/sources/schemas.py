@@ -92,6 +92,25 @@ POSTERIOR_DRAWS = T.StructType(
     ]
 )
 
+INFECTION_COUNTS = T.StructType(
+    [
+        T.StructField("infection_id", T.LongType()),
+        T.StructField("period", T.DateType()),
+        T.StructField("county", T.StringType()),
+        T.StructField("age_group", T.StringType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+
+SAMPLER_RUNS = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("chain", T.IntegerType()),
+        T.StructField("iter", T.IntegerType()),
+        *[T.StructField(f"trans_{i}", T.DoubleType()) for i in range(1, 5)],
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "case_records": CASE_RECORDS,
     "zone_county_xwalk": ZONE_COUNTY_XWALK,
@@ -102,4 +121,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "county_shapes": COUNTY_SHAPES,
     "reporting_rates": REPORTING_RATES,
     "posterior_draws": POSTERIOR_DRAWS,
+    "infection_counts": INFECTION_COUNTS,
+    "sampler_runs": SAMPLER_RUNS,
 }
