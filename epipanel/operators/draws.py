@@ -15,7 +15,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from epipanel.functions import special
 from epipanel.functions.cases import level_of
 from epipanel.functions.mathx import TWO_PI
 from epipanel.operators.quantiles import grouped_quantiles
@@ -35,15 +37,25 @@ def _counted(df: DataFrame) -> tuple[DataFrame, int]:
     """``df`` cached, with its row count (one job)."""
     df = df.persist()
     return df, df.count()
+
+
 SUMMARY_PROBS = (0.025, 0.25, 0.5, 0.75, 0.975)
 SUMMARY_NAMES = ("q025", "q25", "q50", "q75", "q975")
 
 
-def pool_draws(draws: DataFrame, burn: int = 1000, thin: int = 10, params: Sequence[str] | None = ("trans",)) -> DataFrame:
+def default_burn(draws: DataFrame) -> int:
+    """Warm-up to drop unless told otherwise: 1,000 iterations, or a sixth of the longest run if that is less."""
+    longest = draws.agg(F.max("iter")).first()[0]
+    return min(1000, (longest or 0) // 6)
+
+
+def pool_draws(draws: DataFrame, burn: int | None = None, thin: int = 10, params: Sequence[str] | None = ("trans",)) -> DataFrame:
     """Drop warm-up (iter <= burn), keep every ``thin``-th draw, select parameters.
 
+    ``burn=None`` takes the warm-up from the table by ``default_burn``;
     ``params=None`` keeps every parameter.
     """
+    burn = default_burn(draws) if burn is None else burn
     cond = (F.col("iter") > burn) & (((F.col("iter") - burn) % thin) == 0)
     if params is not None:
         cond = cond & F.col("param").isin(list(params))
@@ -122,8 +134,23 @@ def _psrf(chain_stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     ) / (n * n)
     d = 2 * V * V / var_v
     adj = F.when(var_v > 0, (d + 3) / (d + 1)).otherwise(F.lit(1.0))
-    psrf = F.when((W > 0) & (m > 1), F.sqrt(adj * V / W))
-    return agg.select(*keys, F.col("m").cast("int").alias("chains"), F.col("n").cast("int").alias("draws"), psrf.alias("psrf"))
+    defined = (W > 0) & (m > 1)
+    psrf = F.when(defined, F.sqrt(adj * V / W))
+    # The ratio of between- to within-chain variance is at most this quantile times as large by chance.
+    freedom = F.when(F.col("var_s2") > 0, 2 * W * W * m / F.col("var_s2")).otherwise(F.lit(float("inf")))
+    most = _upper_f(F.when(defined, m - 1), F.when(defined, freedom))
+    upper = F.when(defined, F.sqrt(adj * ((n - 1) / n + most * (1 + 1 / m) * B / (n * W))))
+    return agg.select(*keys, F.col("m").cast("int").alias("chains"), F.col("n").cast("int").alias("draws"), psrf.alias("psrf"), upper.alias("upper"))
+
+
+@F.pandas_udf(DoubleType())
+def _upper_f(d1: pd.Series, d2: pd.Series) -> pd.Series:
+    """97.5% quantile of the F distribution; null without degrees of freedom."""
+    known = d1.notna()
+    out = pd.Series(np.nan, index=d1.index)
+    if known.any():
+        out[known] = special.f_quantile(0.975, d1[known].to_numpy(), d2[known].to_numpy())
+    return out
 
 
 def _numbered(draws: DataFrame) -> DataFrame:
@@ -133,7 +160,7 @@ def _numbered(draws: DataFrame) -> DataFrame:
 
 
 def gelman_rubin(draws: DataFrame, later_half: bool = True) -> DataFrame:
-    """Scale reduction factor per (model, series, param) across chains.
+    """Scale reduction factor per (model, series, param) across chains, with its upper 97.5% limit.
 
     With ``later_half`` only the later half of the draws count. Chains are cut to
     the shortest. Iterations may be thinned and start anywhere.
@@ -161,26 +188,30 @@ def running_cutoffs(max_iter: int, count: int = 50, first: int = 50) -> list[int
 
 
 def running_gelman_rubin(draws: DataFrame, count: int = 50, first: int = 50) -> DataFrame:
-    """Scale reduction at growing cut-offs c, each over iterations (floor((1 + c)/2), c].
+    """Scale reduction at growing cut-offs c up to the longest chain's end, each over iterations (floor((1 + c)/2), c].
 
     Draws are summarised once per (key, chain, segment) between consecutive
     window boundaries; each cut-off then combines its segments' counts, sums
     and centred squares exactly. Every draw is read once, whatever the number
     of cut-offs. Cut-offs count a chain's draws, whatever their iteration numbers.
+    Chains that end within a window shorten it for all; those that end before it are left out.
     """
     d = _numbered(draws)
-    # The common run length of a key: the shortest chain's last iteration.
-    ends, nk = _counted(d.groupBy(*KEY, "chain").agg(F.max("iter").alias("_e")).groupBy(*KEY).agg(F.min("_e").alias("end")))
+    ends, nk = _counted(
+        d.groupBy(*KEY, "chain").agg(F.max("iter").alias("_e")).groupBy(*KEY).agg(F.max("_e").alias("end"), F.collect_set("_e").alias("ends"))
+    )
     spacing = F.floor(F.lit(float(first)) + F.col("k") * (F.col("end") - first) / max(count - 1, 1)).cast("int")
     cuts = (
         ends.where(F.col("end") >= first)
-        .select(*KEY, "end", F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("k"))
-        .select(*KEY, spacing.alias("cutoff"))
+        .select(*KEY, "end", "ends", F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("k"))
+        .select(*KEY, "ends", spacing.alias("cutoff"))
         .distinct()
         .withColumn("lower", F.floor((F.col("cutoff") + 1) / 2).cast("int"))
+        .withColumn("upper", F.least("cutoff", F.array_min(F.filter("ends", lambda e: e > F.col("lower")))))
+        .drop("ends")
     )
-    # Boundaries per key: every lower and cutoff; segment s covers (b[s-1], b[s]].
-    bounds = cuts.select(*KEY, F.col("lower").alias("b")).unionByName(cuts.select(*KEY, F.col("cutoff").alias("b"))).distinct()
+    # Boundaries per key: every lower and upper end; segment s covers (b[s-1], b[s]].
+    bounds = cuts.select(*KEY, F.col("lower").alias("b")).unionByName(cuts.select(*KEY, F.col("upper").alias("b"))).distinct()
     barr = bounds.groupBy(*KEY).agg(F.array_sort(F.collect_list("b")).alias("bounds"))
     seg = F.size(F.filter("bounds", lambda b: b < F.col("iter")))
     tagged = d.join(_keyed(barr, nk), KEY).withColumn("seg", seg).where(F.col("seg") < F.size("bounds"))
@@ -191,7 +222,7 @@ def running_gelman_rubin(draws: DataFrame, count: int = 50, first: int = 50) ->
     )
     segs = segs.withColumn("seg_hi", F.element_at("bounds", F.col("seg") + 1))
     joined = segs.join(_keyed(cuts, nk * count), KEY).where(
-        (F.col("seg_hi") > F.col("lower")) & (F.col("seg_hi") <= F.col("cutoff"))
+        (F.col("seg_hi") > F.col("lower")) & (F.col("seg_hi") <= F.col("upper"))
     )
     chain = joined.groupBy(*KEY, "cutoff", "chain").agg(
         F.sum("k").alias("cnt"),
@@ -211,6 +242,40 @@ def running_gelman_rubin(draws: DataFrame, count: int = 50, first: int = 50) ->
     return _psrf(chain, [*KEY, "cutoff"]).select(*KEY, "cutoff", "psrf")
 
 
+def runs_long(runs: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
+    """Wide sampler output as one row per draw and age group, with the phase also as a peak month.
+
+    Column ``trans_i`` belongs to the i-th group. Every draw is kept, as it is.
+    """
+    cells = [F.struct(F.lit(g).alias("age_group"), F.lit(i).alias("level"), F.col(f"trans_{i}").alias("value")) for i, g in enumerate(groups, 1)]
+    long = runs.select("run_id", "chain", "iter", F.inline(F.array(*cells)))
+    return long.withColumn("month", peak_month())
+
+
+def run_report(runs: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
+    """Whether the chains of each sampler run agree, and when its groups peak, from wide output without warm-up.
+
+    Scale reduction takes as many draws of each chain, in order of iteration, as the shortest has. It is
+    null with one chain, one draw or no variation. Peak figures take all draws. A run and
+    group with a draw that is not finite has neither.
+    """
+    keys = ["run_id", "age_group"]
+    order = Window.partitionBy("run_id", "chain").orderBy("iter")
+    numbered = runs.withColumn("place", F.row_number().over(order))
+    sizes, count = _counted(runs.groupBy("run_id", "chain").count().groupBy("run_id").agg(F.min("count").alias("shortest")))
+    equal = numbered.join(_keyed(sizes, count), "run_id").where(F.col("place") <= F.col("shortest"))
+    chains = runs_long(equal, groups).groupBy(*keys, "chain").agg(
+        F.count(F.lit(1)).alias("cnt"), F.avg("value").alias("xbar"), F.var_samp("value").alias("s2")
+    )
+    long = runs_long(runs, groups)
+    finite = ~F.isnan("value") & (F.abs("value") < float("inf"))
+    peaks_of = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("draws"), F.avg("month").alias("mean_peak"), F.bool_and(finite).alias("finite"))
+    names = ["q025", "q50", "q975"]
+    q = grouped_quantiles(long.where(finite), keys, "month", (0.025, 0.5, 0.975), names=names)
+    both = peaks_of.join(_psrf(chains, keys).drop("draws"), keys).join(q, keys, "left")
+    return both.select(*keys, "chains", "draws", *[F.when(F.col("finite"), F.col(c)).alias(c) for c in ("psrf", "mean_peak", *names)])
+
+
 def _lag_products(centred: DataFrame, hk: list[str], lo: int, hi: int, block: int) -> DataFrame:
     """sum_t xc_t xc_{t+k} per half-chain for lags k in [lo, hi), with hi - lo <= block.
 

@@ -17,18 +17,18 @@ def _draws(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pool_draws(
-    spark: SparkSession, root: str, burn: int = 1000, thin: int = 10, params: Sequence[str] | None = ("trans",)
+    spark: SparkSession, root: str, burn: int | None = None, thin: int = 10, params: Sequence[str] | None = ("trans",)
 ) -> DataFrame:
     """Draws after warm-up and thinning for the chosen parameters, chains pooled."""
     return D.pool_draws(_draws(spark, root), burn, thin, params)
 
 
-def posterior_summary(spark: SparkSession, root: str, burn: int = 1000, thin: int = 10) -> DataFrame:
+def posterior_summary(spark: SparkSession, root: str, burn: int | None = None, thin: int = 10) -> DataFrame:
     """Mean, variance, sd and quantiles of every parameter's pooled draws."""
     return D.posterior_summary(D.pool_draws(_draws(spark, root), burn, thin, None))
 
 
-def peak_timing(spark: SparkSession, root: str, burn: int = 1000, thin: int = 10) -> DataFrame:
+def peak_timing(spark: SparkSession, root: str, burn: int | None = None, thin: int = 10) -> DataFrame:
     """Peak-month distribution per age group from the phase draws."""
     return D.peak_timing(D.pool_draws(_draws(spark, root), burn, thin, ("trans",)))
 
@@ -48,28 +48,38 @@ def effective_sample_size(spark: SparkSession, root: str, warmup: float = 0.5) -
     return D.effective_sample_size(_draws(spark, root), warmup)
 
 
-def _peaks(spark: SparkSession, root: str, burn: int, thin: int) -> DataFrame:
+def _peaks(spark: SparkSession, root: str, burn: int | None, thin: int) -> DataFrame:
     return D.peaks(D.pool_draws(_draws(spark, root), burn, thin, ("trans",)))
 
 
-def draw_histogram(spark: SparkSession, root: str, width: float = 0.01, burn: int = 1000, thin: int = 10) -> DataFrame:
+def draw_histogram(spark: SparkSession, root: str, width: float = 0.01, burn: int | None = None, thin: int = 10) -> DataFrame:
     """Histogram counts of peak-month draws per group with bins centred on multiples of ``width``."""
     return D.draw_histogram(_peaks(spark, root, burn, thin), width)
 
 
-def draw_boxplot(spark: SparkSession, root: str, burn: int = 1000, thin: int = 10) -> DataFrame:
+def draw_boxplot(spark: SparkSession, root: str, burn: int | None = None, thin: int = 10) -> DataFrame:
     """Box-plot statistics of peak-month draws per group."""
     return D.draw_boxplot(_peaks(spark, root, burn, thin))
 
 
-def draw_density(spark: SparkSession, root: str, burn: int = 1000, thin: int = 10) -> DataFrame:
+def draw_density(spark: SparkSession, root: str, burn: int | None = None, thin: int = 10) -> DataFrame:
     """Gaussian kernel density of peak-month draws per group on a 512-point grid."""
     return D.draw_density(_peaks(spark, root, burn, thin))
 
 
 def draws_wide(
-    spark: SparkSession, root: str, param: str = "trans", burn: int = 1000, thin: int = 10, groups: Sequence[str] = GROUPS
+    spark: SparkSession, root: str, param: str = "trans", burn: int | None = None, thin: int = 10, groups: Sequence[str] = GROUPS
 ) -> DataFrame:
     """One row per draw with one column per series of a parameter."""
     pooled = D.pool_draws(_draws(spark, root), burn, thin, (param,))
     return reshape.draws_wide(pooled, param, groups)
+
+
+def draws_long(spark: SparkSession, root: str) -> DataFrame:
+    """Wide output of all sampler runs as long rows of peak months per age group."""
+    return D.runs_long(tables(spark, root).sampler_runs)
+
+
+def sampler_report(spark: SparkSession, root: str) -> DataFrame:
+    """Convergence and peak month per sampler run and age group."""
+    return D.run_report(tables(spark, root).sampler_runs)

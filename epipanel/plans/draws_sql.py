@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the draws queries.
 
-Each builder takes the pooling parameters; the constants use the defaults
-(warm-up 1000, thinning 10).
+Each builder takes the pooling parameters; the constants use the defaults (a warm-up
+taken from the table, thinning 10).
 """
 
 from __future__ import annotations
@@ -11,20 +11,24 @@ from epipanel.study import GROUPS
 LEVELS = " ".join(f"WHEN '{g}' THEN {i + 1}" for i, g in enumerate(GROUPS))
 
 
-def pooled(burn: int, thin: int, trans_only: bool) -> str:
+DEFAULT_BURN = "(SELECT least(1000, max(iter) // 6) FROM posterior_draws)"
+
+
+def pooled(burn: int | None, thin: int, trans_only: bool) -> str:
+    burn = DEFAULT_BURN if burn is None else burn
     cond = f"iter > {burn} AND (iter - {burn}) % {thin} = 0" + (" AND param = 'trans'" if trans_only else "")
     return f"(SELECT model, series, param, chain, iter, value FROM posterior_draws WHERE {cond})"
 
 
-def peaks(burn: int, thin: int) -> str:
+def peaks(burn: int | None, thin: int) -> str:
     return f"(SELECT model, series, chain, iter, 12.0 / (1 + exp(-value)) AS peak FROM {pooled(burn, thin, True)})"
 
 
-def pool_draws_sql(burn: int = 1000, thin: int = 10) -> str:
+def pool_draws_sql(burn: int | None = None, thin: int = 10) -> str:
     return f"SELECT * FROM {pooled(burn, thin, True)}"
 
 
-def posterior_summary_sql(burn: int = 1000, thin: int = 10) -> str:
+def posterior_summary_sql(burn: int | None = None, thin: int = 10) -> str:
     return f"""
 SELECT model, series, param, CAST(count(*) AS BIGINT) AS n, avg(value) AS mean, var_samp(value) AS var,
        stddev_samp(value) AS sd, quantile_cont(value, 0.025) AS q025, quantile_cont(value, 0.25) AS q25,
@@ -33,7 +37,7 @@ FROM {pooled(burn, thin, False)} GROUP BY model, series, param
 """
 
 
-def peak_timing_sql(burn: int = 1000, thin: int = 10) -> str:
+def peak_timing_sql(burn: int | None = None, thin: int = 10) -> str:
     return f"""
 WITH p AS {peaks(burn, thin)},
 a AS (
@@ -48,14 +52,14 @@ FROM a
 """
 
 
-def draw_histogram_sql(width: float = 0.01, burn: int = 1000, thin: int = 10) -> str:
+def draw_histogram_sql(width: float = 0.01, burn: int | None = None, thin: int = 10) -> str:
     return f"""
 SELECT model, series, k * {width} AS centre, CAST(count(*) AS BIGINT) AS count
 FROM (SELECT model, series, ceil(peak / {width} - 0.5) AS k FROM {peaks(burn, thin)}) GROUP BY model, series, k
 """
 
 
-def draw_boxplot_sql(burn: int = 1000, thin: int = 10) -> str:
+def draw_boxplot_sql(burn: int | None = None, thin: int = 10) -> str:
     return f"""
 WITH p AS {peaks(burn, thin)},
 q AS (SELECT model, series, quantile_cont(peak, 0.25) AS q1, quantile_cont(peak, 0.5) AS median,
@@ -72,7 +76,7 @@ FROM p JOIN w USING (model, series) GROUP BY w.model, w.series, q1, median, q3,
 """
 
 
-def draw_density_sql(burn: int = 1000, thin: int = 10) -> str:
+def draw_density_sql(burn: int | None = None, thin: int = 10) -> str:
     return f"""
 WITH p AS {peaks(burn, thin)},
 s AS (
@@ -91,7 +95,7 @@ FROM grid g JOIN p USING (model, series) GROUP BY g.model, g.series, g.idx, g.x,
 """
 
 
-def draws_wide_sql(burn: int = 1000, thin: int = 10) -> str:
+def draws_wide_sql(burn: int | None = None, thin: int = 10) -> str:
     cols = ", ".join(f"max(value) FILTER (WHERE series = '{g}') AS trans_{i + 1}" for i, g in enumerate(GROUPS))
     return f"SELECT model, chain, iter, {cols} FROM {pooled(burn, thin, True)} GROUP BY model, chain, iter"
 
@@ -128,3 +132,11 @@ DRAW_BOXPLOT = draw_boxplot_sql()
 DRAW_DENSITY = draw_density_sql()
 DRAWS_WIDE = draws_wide_sql()
 GELMAN_RUBIN = gelman_rubin_sql()
+
+DRAWS_LONG = """
+SELECT run_id, chain, iter, s.age_group, s.level, s.value,
+       CASE WHEN s.value < -700 THEN 0 ELSE 12 / (1 + exp(-s.value)) END AS month
+FROM (SELECT run_id, chain, iter, unnest([""" + ", ".join(
+    f"{{'age_group': '{g}', 'level': {i + 1}, 'value': trans_{i + 1}}}" for i, g in enumerate(GROUPS)
+) + """]) AS s FROM sampler_runs)
+"""

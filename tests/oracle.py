@@ -18,6 +18,8 @@ TABLES = (
     "county_shapes",
     "reporting_rates",
     "posterior_draws",
+    "infection_counts",
+    "sampler_runs",
 )
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from epipanel.functions import special
 from epipanel.operators import draws
 from epipanel.operators.quantiles import grouped_quantiles
 
@@ -35,3 +36,41 @@ def test_quantiles_of_values_over_600_orders_of_magnitude(spark):
     df = spark.createDataFrame([("g", float(v)) for v in values], "k string, v double")
     got = grouped_quantiles(df, ["k"], "v", [0.25, 0.5], rule="nearest", names=["a", "b"]).first()
     assert (got.a, got.b) == (values[7500], values[15000])
+
+
+DRAWS = "model string, series string, param string, chain int, iter int, value double"
+
+
+def test_upper_limit_of_known_chains(spark):
+    rows = [("m", "s", "p", chain, i, float(v)) for chain, values in ((1, (1, 2, 3, 4)), (2, (3, 4, 5, 6))) for i, v in enumerate(values)]
+    got = draws.gelman_rubin(spark.createDataFrame(rows, DRAWS), later_half=False).first()
+    assert (got.chains, got.draws, round(got.psrf, 6), round(got.upper, 4)) == (2, 4, 2.0606, 4.0381)
+    # Against printed tables of the F distribution.
+    assert special.f_quantile(0.975, np.array([3, 3, 10]), np.array([2, 10, 129])) == pytest.approx([39.165, 4.826, 2.155], abs=0.01)
+
+
+def test_running_diagnostic_reaches_the_longest_chain(spark):
+    rng = np.random.default_rng(1)
+    rows = [("m", "s", "p", chain, i + 1, float(rng.normal())) for chain, n in ((1, 400), (2, 300), (3, 100)) for i in range(n)]
+    table = spark.createDataFrame(rows, DRAWS)
+    got = {r.cutoff: r.psrf for r in draws.running_gelman_rubin(table).collect()}
+    assert min(got) == 50 and max(got) == 400 and len(got) == 50
+    for cutoff in (50, 400, sorted(got)[20]):
+        assert got[cutoff] == pytest.approx(draws.gelman_rubin(table.where(F.col("iter") <= cutoff)).first().psrf)
+
+
+def test_report_of_sampler_runs(spark):
+    rng = np.random.default_rng(2)
+    rows = [(1, chain, 10 * i, *map(float, rng.normal(size=4))) for chain, n in ((1, 90), (2, 60)) for i in range(n)]
+    rows += [(2, 1, i, 0.5, 800.0, -800.0, float("nan") if i else 1.0) for i in range(3)]  # one chain, far draws, a missing value
+    table = spark.createDataFrame(rows, "run_id long, chain int, iter int, trans_1 double, trans_2 double, trans_3 double, trans_4 double")
+    got = {(r.run_id, r.age_group): r for r in draws.run_report(table).collect()}
+    assert len(got) == 8
+    first = got[1, "5-19"]
+    long = [("m", "s", "p", r[1], r[2], r[4]) for r in rows if r[0] == 1 and r[2] < 600]
+    months = [12 / (1 + np.exp(-r[4])) for r in rows if r[0] == 1]
+    assert (first.chains, first.draws) == (2, 150)
+    assert first.psrf == pytest.approx(draws.gelman_rubin(spark.createDataFrame(long, DRAWS), later_half=False).first().psrf)
+    assert [first.mean_peak, first.q025, first.q50, first.q975] == pytest.approx([np.mean(months), *np.quantile(months, [0.025, 0.5, 0.975])])
+    assert [tuple(got[2, g])[2:] for g in ("5-19", "20-59", "60 above")] == [(1, 3, None, 12, 12, 12, 12), (1, 3, None, 0, 0, 0, 0), (1, 3, *[None] * 5)]
+    assert {(r.level, r.month) for r in draws.runs_long(table).where("run_id = 2 and level in (2, 3)").collect()} == {(2, 12.0), (3, 0.0)}
