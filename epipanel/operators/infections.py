@@ -86,7 +86,7 @@ def fit_panels(panels: DataFrame, setting: spread.Setting, study: Study = DEFAUL
 
     def report(counts: np.ndarray, row: tuple) -> pd.DataFrame:
         top = spread.fit(setting, counts)[1]
-        found = [True, top.value, top.theta, np.linalg.inv(-top.hessian).ravel()] if top.converged else [False, None, None, None]
+        found = [True, top.value, top.theta, top.covariance().ravel()] if top.converged else [False, None, None, None]
         return pd.DataFrame([[row.cells, *found]], columns=["cells", "converged", "loglik", "estimates", "covariance"])
 
     fits = each(panels, report, f"cells {panels.schema['cells'].dataType.simpleString()}, {FIT}", study)
@@ -111,7 +111,10 @@ def spread_summary(fits: DataFrame, setting: spread.Setting, study: Study = DEFA
 
 
 def spread_coefficients(fits: DataFrame, setting: spread.Setting, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Every coefficient on its natural scale, with the standard error by the delta method."""
+    """Every coefficient on its natural scale, with the standard error by the delta method.
+
+    Overdispersion of 0 has no error.
+    """
 
     def report(counts: np.ndarray, row: tuple) -> pd.DataFrame:
         terms = spread.Likelihood(setting, counts, spread.Model()).terms
