@@ -2,45 +2,54 @@
 
     log E[y_j] = log p + b0 + a cos(2 pi j / 12) + b sin(2 pi j / 12),  j = epoch
 
-The point fit is Newton's method run for every series at once. Each step is one
-grouped aggregate of nine moments per series (map-side partial sums, so a long
-series never sits in one task) and a closed-form 3 x 3 solve in column
-expressions. Amplitude is hypot(a, b) and the phase atan2(b, a) mod 2 pi.
+A series is one row of months, at most as long as the calendar, and a task fits
+all series of its rows by Newton's method, so a fit takes one shuffle of the counts.
+Amplitude is hypot(a, b) and the phase atan2(b, a) mod 2 pi.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.functions.mathx import TWO_PI, log_factorial
-from epipanel.session import reliable_checkpoint
-
-
-def _solve3(h: dict[str, Column], g: Sequence[Column]) -> tuple[Column, Column, Column]:
-    """x = H^-1 g for a symmetric 3 x 3 H given by entries h00, h01, h02, h11, h12, h22."""
-    a, b, c = h["00"], h["01"], h["02"]
-    d, e, f = h["11"], h["12"], h["22"]
-    c00 = d * f - e * e
-    c01 = -(b * f - c * e)
-    c02 = b * e - c * d
-    c11 = a * f - c * c
-    c12 = -(a * e - b * c)
-    c22 = a * d - b * b
-    det = a * c00 + b * c01 + c * c02
-    x0 = (c00 * g[0] + c01 * g[1] + c02 * g[2]) / det
-    x1 = (c01 * g[0] + c11 * g[1] + c12 * g[2]) / det
-    x2 = (c02 * g[0] + c12 * g[1] + c22 * g[2]) / det
-    return x0, x1, x2
+from epipanel.functions import special
+from epipanel.functions.mathx import TWO_PI
+
+
+def _fit_series(j: np.ndarray, y: np.ndarray, p: np.ndarray, most: int = 50) -> tuple[float, float, float, float, bool]:
+    """b0, amplitude, peak month and log-likelihood of one series, and whether Newton's method has settled."""
+    x = np.column_stack([np.ones_like(j), np.cos(TWO_PI * j / 12), np.sin(TWO_PI * j / 12)])
+    seen = p > 0
+    x, y, offset = x[seen], y[seen], np.log(p[seen])
+    beta, settled = np.array([np.log(y.sum() / p[seen].sum()), 0.0, 0.0]), False
+
+    def loglik(b: np.ndarray) -> float:
+        eta = offset + x @ b
+        return float((y * eta - np.exp(eta)).sum())
+
+    value = loglik(beta)
+    for _ in range(most):
+        mu = np.exp(offset + x @ beta)
+        step = np.linalg.lstsq(x.T @ (mu[:, None] * x), x.T @ (y - mu), rcond=None)[0]
+        new = loglik(beta + step)
+        while new < value - 1e-9 * (1 + abs(value)):  # overshot
+            step = step / 2
+            new = loglik(beta + step)
+        beta, value = beta + step, new
+        if np.abs(step).max() < 1e-9:
+            settled = True
+            break
+    phase = math.atan2(beta[2], beta[1]) % TWO_PI
+    return float(beta[0]), math.hypot(beta[1], beta[2]), phase * 12 / TWO_PI, value - float(special.lgamma(y + 1).sum()), settled
 
 
-def fit_harmonic(series: DataFrame, keys: Sequence[str], max_iter: int = 30, tol: float = 1e-9) -> DataFrame:
+def fit_harmonic(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Poisson maximum likelihood per series.
 
     ``series`` has ``keys``, epoch, n, population. Returns ``keys``, b0,
@@ -48,59 +57,19 @@ def fit_harmonic(series: DataFrame, keys: Sequence[str], max_iter: int = 30, tol
     population return nulls and converged false.
     """
     keys = list(keys)
-    ang = F.lit(TWO_PI) * F.col("epoch") / 12.0
-    rows = reliable_checkpoint(
-        series.select(*keys, F.col("n").cast("double").alias("y"), F.col("population").cast("double").alias("p"),
-                      F.cos(ang).alias("c"), F.sin(ang).alias("s"))
-    )
-    stats = rows.groupBy(*keys).agg(F.sum("y").alias("ty"), F.count(F.lit(1)).alias("T"), F.max("p").alias("pmax"))
-    ok = (F.col("ty") > 0) & (F.col("pmax") > 0)
-    params = stats.select(
-        *keys, ok.alias("ok"),
-        F.when(ok, F.log(F.col("ty") / F.col("T") / F.col("pmax"))).alias("b0"), F.lit(0.0).alias("a"), F.lit(0.0).alias("b"),
-        F.lit(float("inf")).alias("step"),
-    )
-    params = reliable_checkpoint(params)
-    for _ in range(max_iter):
-        j = rows.join(params.where("ok"), keys)
-        mu = F.col("p") * F.exp(F.col("b0") + F.col("a") * F.col("c") + F.col("b") * F.col("s"))
-        r = F.col("y") - mu
-        mom = j.groupBy(*keys).agg(
-            F.sum(mu).alias("h00"), F.sum(mu * F.col("c")).alias("h01"), F.sum(mu * F.col("s")).alias("h02"),
-            F.sum(mu * F.col("c") * F.col("c")).alias("h11"), F.sum(mu * F.col("c") * F.col("s")).alias("h12"),
-            F.sum(mu * F.col("s") * F.col("s")).alias("h22"),
-            F.sum(r).alias("g0"), F.sum(r * F.col("c")).alias("g1"), F.sum(r * F.col("s")).alias("g2"),
-        )
-        h = {k: F.col(f"h{k}") for k in ("00", "01", "02", "11", "12", "22")}
-        d0, d1, d2 = _solve3(h, [F.col("g0"), F.col("g1"), F.col("g2")])
-        upd = params.join(mom, keys, "left").select(
-            *keys, "ok",
-            F.coalesce(F.col("b0") + d0, F.col("b0")).alias("b0"),
-            F.coalesce(F.col("a") + d1, F.col("a")).alias("a"),
-            F.coalesce(F.col("b") + d2, F.col("b")).alias("b"),
-            F.greatest(F.abs(d0), F.abs(d1), F.abs(d2)).alias("step"),
-        )
-        params = reliable_checkpoint(upd)
-        worst = params.where("ok").agg(F.max("step")).first()[0]
-        if worst is None or worst < tol:
-            break
-    j = rows.join(params, keys)
-    eta = F.log("p") + F.col("b0") + F.col("a") * F.col("c") + F.col("b") * F.col("s")
-    ll = j.groupBy(*keys).agg(
-        F.sum(F.col("y") * eta - F.exp(eta) - log_factorial("y")).alias("loglik"),
-        F.first("ok").alias("ok"), F.first("b0").alias("b0"), F.first("a").alias("a"), F.first("b").alias("b"),
-        F.first("step").alias("step"),
-    )
-    phase = F.pmod(F.atan2(F.col("b"), F.col("a")), F.lit(TWO_PI))
-    conv = F.col("ok") & (F.col("step") < 1e-6)
-    return ll.select(
-        *keys,
-        F.when(F.col("ok"), F.col("b0")).alias("b0"),
-        F.when(F.col("ok"), F.hypot("a", "b")).alias("amplitude"),
-        F.when(F.col("ok"), phase * 12.0 / TWO_PI).alias("peak_month"),
-        F.when(F.col("ok"), F.col("loglik")).alias("loglik"),
-        F.coalesce(conv, F.lit(False)).alias("converged"),
-    )
+    months = F.collect_list(F.struct(F.col("epoch").cast("double"), F.col("n").cast("double"), F.col("population").cast("double")))
+    columns = ["b0", "amplitude", "peak_month", "loglik", "converged"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            fits = []
+            for held in batch.pop("months"):
+                j, y, p = np.array([list(m.values()) for m in held]).T
+                fits.append(_fit_series(j, y, p) if (y * (p > 0)).sum() > 0 else (None, None, None, None, False))
+            yield batch.assign(**dict(zip(columns, zip(*fits), strict=True))) if fits else pd.DataFrame(columns=[*keys, *columns])
+
+    kinds = "".join(f"`{k}` {series.schema[k].dataType.simpleString()}, " for k in keys)
+    return series.groupBy(*keys).agg(months.alias("months")).mapInPandas(run, f"{kinds}b0 double, amplitude double, peak_month double, loglik double, converged boolean")
 
 
 # Posterior sampling ---------------------------------------------------------------

@@ -17,7 +17,9 @@ from epipanel.functions.labels import unit_label
 from epipanel.functions.mathx import safe_div
 from epipanel.operators.geography import attach_county, resolve_zone_county
 from epipanel.operators.population import population_table
+from epipanel.operators.harmonic import fit_harmonic
 from epipanel.operators.records import study_stays
+from epipanel.session import reliable_checkpoint
 from epipanel.study import DEFAULT_STUDY, Study
 
 
@@ -200,6 +202,34 @@ def county_season_totals(panel: DataFrame) -> DataFrame:
     )
 
 
+def study_report(panel: DataFrame, n_months: int) -> DataFrame:
+    """Burden and season per county and age group, with 'all' for their sums.
+
+    Returns cases, population, incidence (cases per year and 100,000; null without
+    population), top_season (the season with most cases, the earliest on ties) and peak_month
+    (of the annual wave in the monthly series), the last two null without cases.
+    """
+    keys = ["county", "age_group"]
+    names = [F.when(F.grouping(k) == 1, F.lit("all")).otherwise(F.col(k)).alias(k) for k in keys]
+    sums = [F.sum("n").cast("long").alias("n"), F.sum("population").cast("long").alias("population")]
+    monthly = panel.groupingSets([("period", "epoch", *keys), ("period", "epoch", keys[0]), ("period", "epoch", keys[1]), ("period", "epoch")], "period", "epoch", *keys)
+    monthly = reliable_checkpoint(monthly.agg(*sums, *[n.alias(f"{k}_name") for n, k in zip(names, keys)]).drop(*keys))
+    monthly = monthly.withColumnsRenamed({f"{k}_name": k for k in keys})
+    seasons = monthly.groupBy(*keys, season_label("period").alias("season")).agg(F.sum("n").alias("n"), F.max("population").alias("population"))
+    totals = seasons.groupBy(*keys).agg(
+        F.sum("n").cast("long").alias("cases"), F.max("population").alias("population"), F.min(F.struct((-F.col("n")).alias("n"), "season")).alias("top")
+    )
+    peaks = fit_harmonic(monthly, keys).select(*keys, "peak_month")
+    return totals.join(peaks, keys).select(
+        *keys,
+        "cases",
+        "population",
+        safe_div(F.col("cases"), F.col("population") / 100000.0 * (n_months / 12.0)).alias("incidence"),
+        F.when(F.col("cases") > 0, F.col("top.season")).alias("top_season"),
+        "peak_month",
+    )
+
+
 def top_zones_by_cases(
     records: DataFrame, xwalk: DataFrame, lookup: DataFrame, study: Study = DEFAULT_STUDY, k: int = 5
 ) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.cases import case_flag, level_of, recode_age_group
+from epipanel.functions.mathx import safe_div
+from epipanel.session import reliable_checkpoint
 from epipanel.study import DEFAULT_STUDY, Study
 
 
@@ -75,6 +77,31 @@ def count_cases_by_zone(records: DataFrame, study: Study = DEFAULT_STUDY) -> Dat
     )
 
 
+def co_diagnoses(records: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """How often each diagnosis code occurs in stays with the infection and in others, per age group.
+
+    A code counts once per stay. Returns age_group, code, cases and others (stays with the
+    code, with and without the infection), case_share and other_share (of all such stays
+    of the group, with or without codes) and their ratio. Stays with an undecided flag
+    or no known age group take no part.
+    """
+    group, case = recode_age_group("age_band", study.band_to_group), case_flag()
+    kept = records.select("record_id", group.alias("age_group"), case.alias("case"), "dx_codes").where("age_group is not null and case is not null")
+    # The null code stands for the stay itself, so one pass counts stays and codes.
+    codes = F.concat(F.array(F.lit(None).cast("string")), F.array_compact(F.array_distinct(F.coalesce("dx_codes", F.array().cast("array<string>")))))
+    counts = distinct_stays(kept).select("age_group", "case", F.explode(codes).alias("code")).groupBy("age_group", "code").agg(
+        F.sum("case").cast("long").alias("cases"), F.sum(1 - F.col("case")).cast("long").alias("others")
+    )
+    counts = reliable_checkpoint(counts)
+    totals = counts.where("code is null").select("age_group", F.col("cases").alias("all_cases"), F.col("others").alias("all_others"))
+    shares = counts.where("code is not null").join(F.broadcast(totals), "age_group").select(
+        "age_group", "code", "cases", "others",
+        safe_div(F.col("cases"), F.col("all_cases")).alias("case_share"),
+        safe_div(F.col("others"), F.col("all_others")).alias("other_share"),
+    )
+    return shares.withColumn("ratio", safe_div(F.col("case_share"), F.col("other_share")))
+
+
 def quality_problems(records: DataFrame, known_zones: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Rows per (admit_month, problem) of raw input rows; months without problems have none.
 

@@ -8,13 +8,15 @@ by ``build_county_age_panel`` if it is given.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.cases import level_of
 from epipanel.functions.cases import recode_age_group as group_of_band
 from epipanel.functions.labels import before_first, label_county, label_group, strip_suffix, unit_label
-from epipanel.operators import geography, panel, population, records, reshape
+from epipanel.operators import geography, nowcast, panel, population, records, reshape
 from epipanel.session import run_dir, write_table
 from epipanel.sources import tables
 from epipanel.study import DEFAULT_STUDY, Study
@@ -186,6 +188,17 @@ def build_county_age_panel(spark: SparkSession, root: str, study: Study = DEFAUL
     return write_table(p, path or f"{run_dir(spark, 'county_age_panel')}/panel", partition_by=["age_group"])
 
 
+def study_report(
+    spark: SparkSession, root: str, study: Study = DEFAULT_STUDY, path: str | None = None, stored: DataFrame | None = None
+) -> DataFrame:
+    """Burden and season per county and age group from a stored panel.
+
+    Without ``stored`` the panel is first built from the records and written to ``path``,
+    from where it can be taken as ``stored`` later.
+    """
+    return panel.study_report(build_county_age_panel(spark, root, study, path) if stored is None else stored, study.n_months)
+
+
 def build_area_age_series(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY, stored: DataFrame | None = None) -> DataFrame:
     """Area-wide monthly series per group with population and reporting fraction, written."""
     t = tables(spark, root)
@@ -256,6 +269,16 @@ def county_season_totals(spark: SparkSession, root: str, study: Study = DEFAULT_
     return panel.county_season_totals(_panel(spark, root, study, stored))
 
 
+def co_diagnoses(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Diagnosis codes that occur more often with the infection than without, per age group."""
+    return records.co_diagnoses(tables(spark, root).case_records, study)
+
+
+def nowcast_late_cases(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2013, 1, 1), study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Final case counts of recent months, estimated at ``cutoff`` from how late records used to arrive."""
+    return nowcast.nowcast(tables(spark, root).case_records, cutoff, study)
+
+
 def top_zones_by_cases(spark: SparkSession, root: str, k: int = 5, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The zones with most cases in each study county, with their share of the county."""
     t = tables(spark, root)

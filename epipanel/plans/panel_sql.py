@@ -388,3 +388,46 @@ SELECT season, CAST(count(*) AS BIGINT) AS records,
        CAST(count(*) FILTER (WHERE lag > 180 AND c = 1) AS BIGINT) AS late_cases
 FROM r GROUP BY season
 """
+
+CO_DIAGNOSES = f"""
+WITH s AS (SELECT DISTINCT record_id, {GROUP_EXPR} AS age_group, {CASE_EXPR} AS c, dx_codes FROM case_records),
+k AS (SELECT * FROM s WHERE age_group IS NOT NULL AND c IS NOT NULL),
+t AS (SELECT age_group, sum(c) AS with_it, sum(1 - c) AS without FROM k GROUP BY age_group),
+d AS (SELECT age_group, c, unnest(list_distinct(dx_codes)) AS code FROM k),
+n AS (SELECT age_group, code, sum(c) AS cases, sum(1 - c) AS others FROM d GROUP BY age_group, code)
+SELECT age_group, code, CAST(cases AS BIGINT) AS cases, CAST(others AS BIGINT) AS others, cases / nullif(with_it, 0) AS case_share,
+       others / nullif(without, 0) AS other_share, (cases / nullif(with_it, 0)) / nullif(others / nullif(without, 0), 0) AS ratio
+FROM n JOIN t USING (age_group)
+"""
+
+NOWCAST_LATE_CASES = f"""
+WITH s AS (SELECT DISTINCT record_id, date_trunc('month', admit_month)::DATE AS m, {GROUP_EXPR} AS age_group, {CASE_EXPR} AS c, loaded_at FROM case_records),
+k AS (
+  SELECT *, greatest(date_diff('month', m, loaded_at), 0) AS delay, date_diff('month', m, DATE '2013-01-01') - 1 AS age
+  FROM s WHERE c = 1 AND age_group IS NOT NULL AND m < DATE '2013-01-01'
+),
+f AS (
+  SELECT j, coalesce(count(*) FILTER (WHERE delay <= j) / nullif(count(*) FILTER (WHERE delay <= j - 1), 0), 1) AS f
+  FROM k, range(0, (SELECT max(age) + 1 FROM k)) r(j) WHERE age >= j GROUP BY j
+),
+u AS (SELECT m, age_group, age, count(*) FILTER (WHERE loaded_at < DATE '2013-01-01') AS observed, count(*) AS final FROM k GROUP BY ALL),
+p AS (SELECT u.*, coalesce((SELECT product(f) FROM f WHERE j > age), 1) AS factor FROM u)
+SELECT m AS admit_month, age_group, observed, factor, observed * factor AS expected, final FROM p
+"""
+
+STUDY_REPORT = (
+    PANEL_CTE
+    + """, c AS (
+  SELECT coalesce(county, 'all') AS county, coalesce(age_group, 'all') AS age_group, period, sum(n) AS n, sum(population) AS population
+  FROM panel GROUP BY GROUPING SETS ((period, county, age_group), (period, county), (period, age_group), (period))
+),
+t AS (
+  SELECT county, age_group, CASE WHEN month(period) >= 7 THEN year(period) ELSE year(period) - 1 END AS y, sum(n) AS n, max(population) AS population
+  FROM c GROUP BY ALL
+)
+SELECT county, age_group, CAST(sum(n) AS BIGINT) AS cases, CAST(max(population) AS BIGINT) AS population,
+       sum(n) / nullif(max(population) / 100000 * 10, 0) AS incidence,
+       CASE WHEN sum(n) > 0 THEN arg_min(y || '/' || lpad(CAST((y + 1) % 100 AS VARCHAR), 2, '0'), y - 10000 * n) END AS top_season
+FROM t GROUP BY county, age_group
+"""
+)
