@@ -15,7 +15,6 @@ text and mark the end of a word with a suffix.
 from __future__ import annotations
 
 import json
-import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,29 +22,35 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from epipanel.llm.texts import chunks, code_points, offsets_of, span_hashes, stretches, strings
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 _NO_PAIR = np.int64(1 << 40)
 
-# White space as Unicode defines it.
-_WHITE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+# Unicode versions differ in what they class and how they lower-case, so both come from the tokenizers' own library.
+_LOWER = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 # Endings that stand as words of their own after an apostrophe.
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
 def character_classes() -> np.ndarray:
     """Class of each code point: white space, letter, number or other."""
-    text = "".join(map(chr, range(0x110000)))
+    points = np.array([*range(0xD800), *range(0xE000, 0x110000)])  # all but surrogates
+    text = "".join(map(chr, points))
     out = np.full(0x110000, OTHER, np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
-        for m in regex.finditer(pattern, text):
-            out[m.start() : m.end()] = kind
-    out[_WHITE] = SPACE
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        for _, (start, end) in pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(text):
+            out[points[start:end]] = kind
     return out
 
 
+def lower_case(text: str) -> str:
+    """Composed and lower-cased text."""
+    return text.lower() if text.isascii() else _LOWER.normalize_str(text)
+
+
 def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -141,7 +146,7 @@ class Codec:
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode texts that hold no special token."""
         if not self.keeps_space:
-            texts = [unicodedata.normalize("NFC", x).replace("Σ", "σ").lower() for x in texts]
+            texts = [lower_case(x) for x in texts]
         points, offsets = code_points(texts)
         starts, ends = self._cut(points, offsets)
         documents = np.searchsorted(starts, offsets)

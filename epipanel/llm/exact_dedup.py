@@ -74,8 +74,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     lists = write_table(chunk_lists(docs), run_dir(docs.sparkSession, "chunk_lists"))
     listed = recipes(lists)
-    groups = listed.groupBy("recipe", "text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return listed.join(groups, ["recipe", "text_sha256"]).select(
+    groups = listed.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    return listed.join(groups, "recipe").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
@@ -87,11 +87,12 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     those few documents are told apart by their texts.
     """
     found = write_table(exact_duplicates(docs), run_dir(docs.sparkSession, "duplicates"))
-    ids = found.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept"))
-    own = F.col("doc_id").eqNullSafe(F.col("id"))
-    single = docs.join(checked_broadcast(ids.where("rows > 1 or not kept").select("id")), own, "left_anti")
-    digest = F.sha2(normalised(F.col("text")), 256)
-    repeated = docs.join(checked_broadcast(ids.where("rows > 1").select("id")), own, "left_semi").withColumn("own_digest", digest)
-    stay = found.where("kept").select(F.col("doc_id").alias("id"), "text_sha256").distinct()
-    repeated = repeated.join(stay, own & (F.col("own_digest") == F.col("text_sha256")), "left_semi").dropDuplicates(["doc_id", "own_digest"])
-    return single.unionByName(repeated.drop("own_digest"))
+    ids = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept"))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))  # keeps the documents' names apart from those used here
+    own = F.col("document.doc_id").eqNullSafe(F.col("doc_id"))
+    single = whole.join(checked_broadcast(ids.where("rows > 1 or not kept").select("doc_id")), own, "left_anti")
+    repeated = whole.join(checked_broadcast(ids.where("rows > 1").select("doc_id")), own, "left_semi")
+    repeated = repeated.withColumns({"id": F.col("document.doc_id"), "digest": F.sha2(normalised(F.col("document.text")), 256)})
+    stay = found.where("kept").select("doc_id", "text_sha256").distinct()
+    repeated = repeated.join(stay, own & (F.col("digest") == F.col("text_sha256")), "left_semi").dropDuplicates(["id", "digest"])
+    return single.unionByName(repeated.select("document")).select("document.*")

@@ -89,6 +89,20 @@ def folder(spark, docs, labels) -> str:
 
 
 
+def test_stages_keep_columns_of_any_name(spark):
+    extra = ["id", "text_sha256", "own_digest", "digest", "document", "rows", "kept", "recipe", "component_id", "others", "score", "spans", "count"]
+    docs = [(i, f"some words about number {i} " * 9, "en", "web", 0, *[f"{name} {i}" for name in extra]) for i in (1, 2, 3)]
+    docs += [(4, docs[0][1], "en", "web", 0, *extra), (3, "another text", "en", "web", 0, *extra)]
+    table = spark.createDataFrame(docs, DOCS + "".join(f", {name} string" for name in extra))
+    path = folder(spark, [], [(1, 1, 0)])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, table, path)
+        assert got.columns == table.columns, name
+        rows = {(r.doc_id, r.id, r.kept, r.others, r["count"]) for r in got.collect()}
+        assert rows <= {(d[0], d[5], d[11], d[14], d[17]) for d in docs} and len(rows) == (4 if name in ("exact copies", "near copies") else 5), name
+    assert len(corpus_pipeline.STAGES[-1][1](spark, table, path).collect()) == 5
+
+
 def test_pipeline_without_documents(spark):
     assert corpus_pipeline.run(spark, folder(spark, [], [])).collect() == []
     rows = corpus_pipeline.run(spark, folder(spark, [(None,) * 5, (3, "", None, None, 0)], [])).collect()
