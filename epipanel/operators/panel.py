@@ -53,9 +53,17 @@ def unit_grid(spark, study: Study = DEFAULT_STUDY) -> DataFrame:
     ).select("period", "epoch", "county", F.explode(F.array(*[F.lit(g) for g in study.groups])).alias("age_group"))
 
 
+def case_grid(records: DataFrame, xwalk: DataFrame, lookup: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Cases ``n`` of every period, county and age group of the study, 0 where there are none."""
+    counts = county_group_counts(records, xwalk, lookup, study).select(F.col("admit_month").alias("period"), "county", "age_group", "n")
+    grid = unit_grid(records.sparkSession, study).join(counts, ["period", "county", "age_group"], "left")
+    return grid.withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
+
+
 def missing_population(pop: DataFrame, study: Study = DEFAULT_STUDY) -> list[str]:
-    """Study counties without any row in the population table."""
-    have = {r.county for r in pop.select("county").where(F.col("county").isin(list(study.counties))).distinct().collect()}
+    """Study counties without any population."""
+    people = pop.where(F.col("county").isin(list(study.counties)) & (F.col("population") > 0))
+    have = {r.county for r in people.select("county").distinct().collect()}
     return [c for c in study.sorted_counties if c not in have]
 
 
@@ -72,26 +80,19 @@ def county_age_panel(
     Counts dated off the calendar drop out in the left join from the grid.
     With ``check_population`` a study county absent from the census is an error.
     """
-    spark = records.sparkSession
     pop = population_table(acs, study).select("county", "age_group", "population")
     if check_population:
         missing = missing_population(pop, study)
         if missing:
             raise ValueError(f"study counties without population: {missing}")
-    counts = county_group_counts(records, xwalk, lookup, study).select(
-        F.col("admit_month").alias("period"), "county", "age_group", "n"
-    )
-    grid = unit_grid(spark, study)
-    panel = grid.join(counts, ["period", "county", "age_group"], "left").join(
-        F.broadcast(pop), ["county", "age_group"], "left"
-    )
+    panel = case_grid(records, xwalk, lookup, study).join(F.broadcast(pop), ["county", "age_group"], "left")
     return panel.select(
         "period",
         "epoch",
         "county",
         "age_group",
         unit_label("county", "age_group").alias("label"),
-        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        "n",
         F.coalesce("population", F.lit(0)).cast("long").alias("population"),
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.cases import level_of
 from epipanel.functions.cases import recode_age_group as group_of_band
 from epipanel.functions.labels import before_first, label_county, label_group, strip_suffix, unit_label
-from epipanel.operators import geography, nowcast, panel, population, records, reshape
+from epipanel.operators import disclosure, geography, nowcast, panel, population, records, reshape, zones
 from epipanel.session import run_dir, write_table
 from epipanel.sources import tables
 from epipanel.study import DEFAULT_STUDY, Study
@@ -279,6 +279,22 @@ def nowcast_late_cases(spark: SparkSession, root: str, cutoff: dt.date = dt.date
     return nowcast.nowcast(tables(spark, root).case_records, cutoff, study)
 
 
+def zone_risk(spark: SparkSession, root: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """All patient zones by the chance that a stay is a case, allowing for age group and time of year."""
+    return zones.zone_risk(tables(spark, root).case_records, study)
+
+
+def publishable_panel(
+    spark: SparkSession, root: str, limit: int = 10, study: Study = DEFAULT_STUDY, path: str | None = None, stored: DataFrame | None = None
+) -> DataFrame:
+    """The monthly panel with its sums for publication, written without counts from 1 to ``limit`` and all that would give them away."""
+    if stored is None:
+        t = tables(spark, root)
+        stored = panel.case_grid(t.case_records, t.zone_county_xwalk, t.zip_lookup, study)
+    shown = disclosure.publishable(stored, study.sorted_counties, study.groups, limit)
+    return write_table(shown, path or f"{run_dir(spark, 'publishable_panel')}/table")
+
+
 def top_zones_by_cases(spark: SparkSession, root: str, k: int = 5, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The zones with most cases in each study county, with their share of the county."""
     t = tables(spark, root)
