@@ -31,7 +31,7 @@ def plain_tree(leaves, arity):
 
 
 @pytest.mark.parametrize(("arity", "levels"), [(2, 12), (2, 2), (3, 1)])
-def test_manifest_equals_a_plain_tree(spark, monkeypatch, arity, levels):
+def test_manifest_equals_a_plain_tree(spark, small_partitions, monkeypatch, arity, levels):
     monkeypatch.setattr(merkle, "BLOCK_LEVELS", levels)
     rows = [(i, "en" if i % 3 else "fr", f"text {i}") for i in range(41)]
     rows += [(100, None, "é"), (None, "en", ""), (7, "en", None), (7, "en", None), (101, "de", "lone")]
