@@ -36,16 +36,16 @@ SHARD_TERMS = 1 << 20
 # Rows read from each list at first. Every further turn reads twice as many.
 FIRST_READ = 64
 
-_TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_LOWER = {i: i + 32 for i in range(65, 91)}
+_TERM = re.compile(rb"[0-9a-z\x80-\xff]+")
 
+# Texts of more bytes are read term by term instead of being cut at once.
+_LONG = 1 << 20
 
-def terms(text: str) -> Counter[str]:
-    """How often each term occurs: ASCII letters, digits and all beyond ASCII in a row, with A-Z as a-z."""
-    counts: Counter[str] = Counter()
-    for raw, n in Counter(map(re.Match.group, _TERM.finditer(text))).items():
-        counts[raw.translate(_LOWER)] += n
-    return counts
+
+def terms(text: str) -> Counter[bytes]:
+    """How often each term occurs: ASCII letters, digits and all beyond ASCII in a row, with A-Z as a-z, in UTF-8."""
+    data = text.encode().lower()  # of bytes, only A-Z change
+    return Counter(_TERM.findall(data) if len(data) < _LONG else map(re.Match.group, _TERM.finditer(data)))
 
 
 class Shard:
