@@ -21,11 +21,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.llm.texts import stretches
+from epipanel.llm.vector_search import rows_of
 from epipanel.session import run_dir, write_table
 
 # Vectors, and queries, that one task compares.
@@ -152,15 +152,6 @@ def deal(counts: dict[int, int], rings: int) -> tuple[np.ndarray, np.ndarray]:
     return first, parts
 
 
-def _matrix(column: pa.ChunkedArray, width: int, exact: bool) -> np.ndarray:
-    """Vectors as rows, filled up with zeros. Doubles hold all scores exactly unless ``exact`` asks for integers."""
-    column = column.combine_chunks()
-    lengths = np.asarray(pc.list_value_length(column), np.int64)
-    x = np.zeros((len(column), width), np.int64 if exact else np.float64)
-    x[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy()
-    return x
-
-
 def largest_products(
     vectors: DataFrame, queries: Column, neighbours: int = 5, scale: float = 256, sample: int = 20_000, pivots: int = 64, rings: int = 16
 ) -> DataFrame:
@@ -186,15 +177,16 @@ def largest_products(
     size = stored.agg(F.count("*").alias("rows"), F.count_if("asked").alias("asked"), F.max(F.size("vector")).alias("width"), F.max(square).alias("longest")).first()
     if not size.asked:
         return spark.createDataFrame([], schema)
-    width, exact = size.width, size.longest >= 2**53
+    width = size.width
+    kind = np.float64 if size.longest < 2**53 else np.int64  # doubles hold all scores exactly up to there
 
     drawn = stored.orderBy(F.xxhash64("vec_id"), "vec_id").select("vec_id", "vector").limit(sample).toArrow()
-    seen_ids, seen = drawn.column("vec_id").to_numpy(), _matrix(drawn.column("vector"), width, exact)
+    seen_ids, seen = drawn.column("vec_id").to_numpy(), rows_of(drawn.column("vector"), width, kind)
     fitted = fit_pivots(seen.astype(np.float64), size.longest, pivots, rings)
 
     def key(batches):
         for batch in batches:
-            x = _matrix(pa.chunked_array([batch.column("vector")]), width, exact)
+            x = rows_of(batch.column("vector"), width, kind)
             yield batch.append_column("ring", pa.array(fitted.ring(x.astype(np.float64)), pa.int64()))
 
     keyed = write_table(stored.select("vec_id", "vector", "asked").mapInArrow(key, "vec_id long, vector array<long>, asked boolean, ring long"), run_dir(spark, "rings"))
@@ -205,7 +197,7 @@ def largest_products(
     def send(batches):
         """Every query, with its worst result among the sample, for each block that may hold a better one."""
         for batch in batches:
-            own, x = batch.column("vec_id").to_numpy(), _matrix(pa.chunked_array([batch.column("vector")]), width, exact)
+            own, x = batch.column("vec_id").to_numpy(), rows_of(batch.column("vector"), width, kind)
             for some in steps(np.arange(len(own)), max(len(seen), len(first), blocks)):
                 best = Best(own[some], np.full(len(some), _NONE), neighbours)
                 best.offer(np.arange(len(some)), seen_ids, (x[some] @ seen.T).astype(np.int64))
@@ -221,7 +213,7 @@ def largest_products(
         own = wanted.column("vec_id").to_numpy()
         best = Best(own, wanted.column("worst").to_numpy(), neighbours)
         if rows.num_rows and wanted.num_rows:
-            x, asked = (_matrix(t.column("vector"), width, exact) for t in (rows, wanted))
+            x, asked = (rows_of(t.column("vector"), width, kind) for t in (rows, wanted))
             search(rows.column("vec_id").to_numpy(), x, rows.column("ring").to_numpy(), asked, best, fitted)
         found = best.scores > _NONE
         query = np.broadcast_to(own[:, None], found.shape)

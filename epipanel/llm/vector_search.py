@@ -9,7 +9,8 @@ Each query has its own radius: the one within which vectors as near as the ones
 found so far have their codes.
 
 Vectors and queries are dealt out in blocks, and every block of queries searches
-the index of every block of vectors, so no task holds more than two blocks.
+the index of every block of vectors, so no task holds more than two blocks. Blocks are
+large, because a vector travels once for every block of queries.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.llm.texts import stretches
 
-VECTOR_BLOCK = 2048
-QUERY_BLOCK = 512
+VECTOR_BLOCK = 16_384
+QUERY_BLOCK = 8_192
 ANGLES = 64
 
 _DIFFERENCE = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)).astype(np.int64)
@@ -127,10 +129,18 @@ class Index:
             radius = needed
 
 
-def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def rows_of(column: pa.ChunkedArray | pa.Array, width: int, kind: type = np.float64) -> np.ndarray:
+    """Vectors as rows of a matrix; shorter ones are filled up with zeros."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    lengths = np.asarray(pc.list_value_length(column), np.int64)
+    x = np.zeros((len(column), width), kind)
+    x[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy()
+    return x
+
+
+def _matrix(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids in ascending order and their vectors; of rows that share an id, the smallest vector stays."""
-    ids = table.column("vec_id").to_numpy()
-    x = table.column("embedding").combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
+    ids, x = table.column("vec_id").to_numpy(), rows_of(table.column("embedding"), width)
     order = np.lexsort((*x.T[::-1], ids))
     order = order[np.append(True, ids[order][1:] != ids[order][:-1])] if len(ids) else order
     return ids[order], x[order]
@@ -142,29 +152,29 @@ def nearest_vectors(vectors: DataFrame, queries: Column, neighbours: int = 5, sa
     Reads ``vec_id`` (an integer) and ``embedding`` and ignores other columns.
     Returns ``query_id``, ``rank`` (from 1, nearest first, ties to the smaller id),
     ``vec_id`` and ``score`` (cosine of the original vectors). Rows whose id or
-    vector is null, or whose vector is all zero, holds a null or non-finite
-    number or is not of the commonest length take no part. Rows with the same id count
-    as one. Codes are learnt from at most ``sample`` vectors; all are indexed. About
+    vector is null, or whose vector is all zero or holds a null or non-finite number take
+    no part. Next to a longer vector, a shorter one counts as filled up with zeros. Rows
+    with the same id count as one. Codes are learnt from at most ``sample`` vectors; all are indexed. About
     97% or more of the true neighbours are found: how far to search for vectors at
     an angle is measured from 300 vectors drawn evenly from that sample.
     """
     result = "query_id long, rank int, vec_id long, score double"
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda v: v != 0))
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if lengths is None:
+    usable = usable.withColumn("asked", F.coalesce(queries, F.lit(False)))
+    size = usable.agg(F.count("*").alias("rows"), F.count_if("asked").alias("asked"), F.max(F.size("embedding")).alias("width")).first()
+    if not size.rows:
         return vectors.sparkSession.createDataFrame([], result)
-    usable = usable.where(F.size("embedding") == lengths["length"])
-    asked = usable.where(queries)
-    row_blocks = -(-lengths["count"] // VECTOR_BLOCK)
-    query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    codes = fit_codes(_matrix(usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow())[1])
+    asked, width = usable.where("asked"), size.width
+    row_blocks, query_blocks = -(-size.rows // VECTOR_BLOCK), max(1, -(-size.asked // QUERY_BLOCK))
+    drawn = usable.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample)
+    codes = fit_codes(_matrix(drawn.toArrow(), width)[1])
 
     def search(rows: pa.Table, wanted: pa.Table) -> pa.Table:
         found: list[tuple] = []
         if rows.num_rows and wanted.num_rows:
-            index = Index(*_matrix(rows), codes)
-            for own, x in zip(*_matrix(wanted), strict=True):
+            index = Index(*_matrix(rows, width), codes)
+            for own, x in zip(*_matrix(wanted, width), strict=True):
                 ids, cosine = index.nearest(own, x, neighbours)
                 found.append((np.full(len(ids), own), ids, cosine))
         columns = map(np.concatenate, zip(*found, strict=True)) if found else ([], [], [])
@@ -174,9 +184,9 @@ def nearest_vectors(vectors: DataFrame, queries: Column, neighbours: int = 5, sa
         number = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias(own)
         return rows.select("vec_id", "embedding", number, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other))
 
-    keys = ["rows", "asked"]
-    left = dealt(usable, "rows", row_blocks, "asked", query_blocks).groupBy(*keys)
-    right = dealt(asked, "asked", query_blocks, "rows", row_blocks).groupBy(*keys)
+    keys = ["rows_part", "asked_part"]
+    left = dealt(usable, "rows_part", row_blocks, "asked_part", query_blocks).groupBy(*keys)
+    right = dealt(asked, "asked_part", query_blocks, "rows_part", row_blocks).groupBy(*keys)
     found = left.cogroup(right).applyInArrow(lambda _, a, b: search(a, b), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")

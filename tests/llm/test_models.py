@@ -78,7 +78,10 @@ def test_vector_search_recall(spark):
         found = sorted((r for r in got if r.query_id == q), key=lambda r: r.rank)
         assert [r.rank for r in found] == [1, 2, 3, 4, 5] and np.allclose([cosine[r.vec_id] for r in found], [r.score for r in found])
         hits += len({r.vec_id for r in found} & set(np.argsort(-cosine)[:5].tolist()))
-    assert hits >= 0.9 * 300 and len(got) == 300
+    # The vector of one number counts as filled up with zeros.
+    short = sorted((r.rank, r.vec_id) for r in got if r.query_id == 9150)
+    hits += len({i for _, i in short} & set(np.argsort(-unit[:, 0])[:5].tolist()))
+    assert hits >= 0.9 * 305 and len(got) == 305
 
 
 def test_vector_search_beside_a_group_of_near_copies(spark):
