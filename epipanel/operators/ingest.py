@@ -49,7 +49,9 @@ def problems(df: DataFrame) -> F.Column:
 def curate(records: DataFrame, out_dir: str) -> IngestResult:
     """Deduplicate, validate and write: curated rows partitioned by admit_month, bad rows
     with their reasons to a quarantine table, and a one-row report of counts."""
-    stays = latest_copy(records).withColumn("_why", problems(records))
+    # Only the number of codes is kept, so the lists of codes are neither shuffled nor stored.
+    counted = records.withColumn("n_dx", F.size("dx_codes").cast("int")).drop("dx_codes")
+    stays = latest_copy(counted).withColumn("_why", problems(counted))
     stays = stays.persist(StorageLevel.MEMORY_AND_DISK)
     good = stays.where(F.size("_why") == 0).select(
         "record_id",
@@ -58,7 +60,7 @@ def curate(records: DataFrame, out_dir: str) -> IngestResult:
         "season",
         "admit_month",
         strict_case_flag().alias("case_flag"),
-        F.size("dx_codes").cast("int").alias("n_dx"),
+        "n_dx",
         "loaded_at",
     )
     bad = stays.where(F.size("_why") > 0).select(

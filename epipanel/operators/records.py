@@ -145,7 +145,8 @@ def load_lag_profile(records: DataFrame, late_days: int = 180, probs: tuple[floa
     Quantiles are nearest-rank: the smallest lag with at least p of the season's
     stays at or below it. Lags are whole days, so a per-(season, lag) histogram
     with a running sum over its distinct lags gives them exactly; its size is
-    bounded by the span of days, not by the number of stays.
+    bounded by the span of days, not by the number of stays. All other columns
+    come from the same histogram, so the records are read once.
     """
     stays = distinct_stays(records.select("record_id", "season", "admit_month", "loaded_at", "rsv", "rsv_prim"))
     lagged = stays.select(
@@ -153,27 +154,19 @@ def load_lag_profile(records: DataFrame, late_days: int = 180, probs: tuple[floa
         F.datediff(F.to_date("loaded_at"), F.col("admit_month")).alias("lag"),
         case_flag().alias("case"),
     )
-    totals = lagged.groupBy("season").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("lag") > late_days, 1)).alias("late"),
-        F.count(F.when((F.col("lag") > late_days) & (F.col("case") == 1), 1)).alias("late_cases"),
+    late = F.col("lag") > late_days
+    hist = lagged.groupBy("season", "lag").agg(
+        F.count(F.lit(1)).alias("k"), F.count(F.when(late & (F.col("case") == 1), 1)).alias("late_cases")
     )
-    hist = lagged.groupBy("season", "lag").agg(F.count(F.lit(1)).alias("k"))
-    w = Window.partitionBy("season").orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Null seasons must meet their own totals row; join on null-safe equality.
-    cum = hist.withColumn("cum", F.sum("k").over(w)).alias("h").join(
-        totals.select("season", "records").alias("t"), F.col("h.season").eqNullSafe(F.col("t.season")), "inner"
-    ).select(F.col("h.season").alias("season"), "lag", "cum", "records")
-    aggs = []
-    for p in probs:
-        name = f"p{round(p * 100):d}"
-        aggs.append(F.min(F.when(F.col("cum") >= F.lit(p) * F.col("records"), F.col("lag"))).cast("int").alias(name))
-    q = cum.groupBy("season").agg(*aggs)
-    out = totals.alias("t").join(q.alias("q"), F.col("t.season").eqNullSafe(F.col("q.season")), "inner")
-    return out.select(
-        F.col("t.season").alias("season"),
-        F.col("records").cast("long"),
-        *[F.col(f"q.p{round(p * 100):d}") for p in probs],
-        F.col("late").cast("long"),
-        F.col("late_cases").cast("long"),
+    season = Window.partitionBy("season")
+    cum = hist.withColumn("cum", F.sum("k").over(season.orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    cum = cum.withColumn("records", F.sum("k").over(season))
+    quantiles = [
+        F.min(F.when(F.col("cum") >= F.lit(p) * F.col("records"), F.col("lag"))).cast("int").alias(f"p{round(p * 100):d}") for p in probs
+    ]
+    return cum.groupBy("season").agg(
+        F.sum("k").alias("records"),
+        *quantiles,
+        F.coalesce(F.sum(F.when(late, F.col("k"))), F.lit(0)).cast("long").alias("late"),
+        F.sum("late_cases").alias("late_cases"),
     )

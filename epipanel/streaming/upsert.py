@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from epipanel.operators.panel import county_age_panel, county_group_counts
 from epipanel.operators.records import distinct_stays
+from epipanel.session import checked_broadcast
 from epipanel.study import DEFAULT_STUDY, Study
 
 PANEL_COLUMNS = ("period", "epoch", "county", "age_group", "label", "n", "population")
@@ -92,7 +93,9 @@ class PanelStore:
         if self.is_committed(batch):
             return
         stays = distinct_stays(records.select(*STAY_COLUMNS))
-        fresh = stays.join(self.ledger(), "record_id", "left_anti").persist()
+        # A batch's ids go to the ledger, so that the ledger, which keeps growing, is scanned but not shuffled.
+        merged = self.ledger().join(checked_broadcast(records.select("record_id").distinct()), "record_id", "left_semi")
+        fresh = stays.join(merged, "record_id", "left_anti").persist()
         delta = county_group_counts(fresh, self.xwalk, self.lookup, self.study).select(
             F.col("admit_month").alias("period"), "county", "age_group", F.col("n").alias("_dn")
         )
