@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,9 @@ from epipanel.session import run_dir, write_table
 
 KINDS = ("email", "ip", "card", "phone")
 TRAITS = 14
+# Mentions labelled at once (one document at least), and messages of them computed at once (about 600 bytes each).
+BATCH_MENTIONS = 20_000
+BATCH_MESSAGES = 1 << 16
 
 _ANY = re.compile("[0-9@]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -208,32 +212,47 @@ def similar_ties(m: Mentions) -> np.ndarray:
     return np.concatenate(pairs)
 
 
-def label_mentions(m: Mentions, field: Field, settled: float = 1e-3) -> np.ndarray:
-    """Kind of each mention (-1 for none) after loopy message passing, until no message changes by more than ``settled``.
+def _messages(known: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """What mentions tell each neighbour about its label, given what they know without it."""
+    joint = known[:, :, None] + tables
+    top = joint.max(1)
+    new = top + np.log(np.exp(joint - top[:, None]).sum(1))
+    return new - new.max(1, keepdims=True)
 
-    Messages are damped, and more so every 100 rounds, so that those that swing settle too.
+
+def label_mentions(m: Mentions, field: Field, settled: float = 1e-3, rounds: int = 2000) -> np.ndarray:
+    """Kind of each mention (-1 for none) after loopy message passing.
+
+    Each document ends by itself, once none of its messages would change by more
+    than ``settled``, so its labels do not depend on the others of the batch.
+    Messages are damped, slowly more so, so that those that swing settle too; a
+    document whose messages still swing after ``rounds`` has the labels of that time.
     """
-    own = m.traits @ field.traits
+    belief = m.traits @ field.traits
     fixed = m.kind >= 0
-    own[fixed] = np.where(np.eye(len(KINDS) + 1, dtype=bool)[m.kind[fixed] + 1], 0, -1e9)
-    tables = [field.following, field.similar]
-    ways = [(pairs, table) for pairs, table in zip((m.following, similar_ties(m)), tables, strict=True)]
-    source = np.concatenate([x for p, _ in ways for x in (p[:, 0], p[:, 1])])
-    target = np.concatenate([x for p, _ in ways for x in (p[:, 1], p[:, 0])])
-    back = np.concatenate([x + s for (p, _), s in zip(ways, (0, 2 * len(m.following)), strict=True) for x in (np.arange(len(p)) + len(p), np.arange(len(p)))])
-    table = np.concatenate([np.broadcast_to(t, (len(p), *t.shape)) for p, w in ways for t in (w, w.T)])
-    sent = np.zeros((len(source), own.shape[1]))
-    belief = own.copy()
-    change, rounds = np.inf if len(source) else 0, 0
-    while change > settled:
-        known = (belief[source] - sent[back])[:, :, None] + table
-        top = known.max(1)
-        new = top + np.log(np.exp(known - top[:, None]).sum(1))
-        step = (new - new.max(1, keepdims=True) - sent) * 0.5 ** (1 + rounds // 100)
-        sent = sent + step
-        change, rounds = np.abs(step).max(), rounds + 1
-        belief = own.copy()
-        np.add.at(belief, target, sent)
+    belief[fixed] = np.where(np.eye(len(KINDS) + 1, dtype=bool)[m.kind[fixed] + 1], 0, -1e9)
+    first = np.ones(len(m.kind), bool)
+    first[m.following[:, 1]] = False
+    document = np.cumsum(first) - 1
+    # Each pair sends a message both ways; `back` is the place of the other one.
+    pairs = np.concatenate([m.following, ties := similar_ties(m)])
+    source, target = np.concatenate([pairs, pairs[:, ::-1]]).T
+    back = np.roll(np.arange(len(source)), len(pairs))
+    tables = np.stack([field.following, field.similar, field.following.T, field.similar.T])
+    way = np.repeat(np.arange(4), [len(m.following), len(ties)] * 2)
+    sent = np.zeros((len(source), belief.shape[1]))
+    live = np.arange(len(source))
+    for done in range(rounds):
+        if not len(live):
+            break
+        parts = [live[k : k + BATCH_MESSAGES] for k in range(0, len(live), BATCH_MESSAGES)]
+        change = np.concatenate([_messages(belief[source[p]] - sent[back[p]], tables[way[p]]) - sent[p] for p in parts])
+        step = change / (2 + done // 50)
+        sent[live] += step
+        np.add.at(belief, target[live], step)
+        unsettled = np.zeros(len(belief), bool)
+        unsettled[document[source[live[np.abs(change).max(1) > settled]]]] = True
+        live = live[unsettled[document[source[live]]]]
     return belief.argmax(1) - 1
 
 
@@ -258,10 +277,15 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {key}, " + ", ".join(f"`{c}` array<int>" for c in _COLUMNS))
 
 
-def fit_personal_data(found: DataFrame, sample: int = 5000) -> Field:
-    """Fit the field on at most ``sample`` documents with 1 to 1,000 mentions, those whose ids have the smallest hashes."""
+def fit_personal_data(found: DataFrame, sample: int = 5000, most: int = 200_000) -> Field:
+    """Fit the field on at most ``sample`` documents with 1 to 1,000 mentions, those whose ids have the smallest hashes.
+
+    Of these, the first ones with ``most`` mentions together are used.
+    """
     rows = found.where(F.size("kind").between(1, 1000)).orderBy(F.xxhash64("doc_id"), "doc_id", "start").limit(sample)
     rows = rows.select("kind", "traits", "earlier").toArrow()
+    total = np.cumsum(pc.list_value_length(rows.column("kind")).to_numpy())
+    rows = rows.slice(0, int(np.searchsorted(total, most, side="right")))
     return fit_field(Mentions.of(*(rows.column(c).combine_chunks() for c in ("kind", "traits", "earlier"))))
 
 
@@ -272,7 +296,7 @@ def label_documents(found: DataFrame, field: Field) -> DataFrame:
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chunks(batches, "kind", BATCH_MENTIONS):
             m = Mentions.of(*(batch.column(c) for c in ("kind", "traits", "earlier")))
             kind = label_mentions(m, field)
             size = np.asarray(batch.column("kind").value_lengths(), np.int64)

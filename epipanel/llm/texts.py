@@ -23,9 +23,11 @@ _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that a slice holds about ``limit`` bytes of ``column``, one row at least."""
+    """Cut record batches so that a slice holds about ``limit`` bytes, or list elements, of ``column``, one row at least."""
     for batch in batches:
-        sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = np.asarray(pc.fill_null(length(values), 0), np.int64)
         ends = np.cumsum(sizes)
         start = 0
         while start < batch.num_rows:
