@@ -1,9 +1,9 @@
 """A manifest of a dataset as a tree of SHA-256 digests, with a proof for every row.
 
 Every row is a leaf. The leaves of a group stand in order, and runs of
-neighbours hash into parents until one node is left, the group's subroot; the
-subroots hash into the root. Who knows the root can check one row from its
-siblings alone.
+neighbours hash into parents until one node is left, the group's subroot. The
+subroots hash into parents likewise until the root is left. Who knows the root
+can check one row from its siblings alone.
 
 A parent's digest is built by feeding its children to one hash. The states
 that this hash passes through, one before each child, are copied and retained.
@@ -105,30 +105,39 @@ def manifest(rows: DataFrame, leaf: Column, group: str, key: str, claimed: Colum
 
     ``leaf`` is the digest of a row, such as ``digest`` of its columns. Rows of one
     ``group`` stand in ascending order of ``key`` (null first, equal keys by their
-    leaf); every ``arity`` neighbours make a parent. ``claimed`` is the digest of the
+    leaf); every ``arity`` neighbours make a parent. Subroots stand in order of their
+    group (null first) and grow into the root in the same way. ``claimed`` is the digest of the
     row as someone else presents it; where it is null, the row's own is checked.
 
-    Returns the key, ``leaf``, the group's ``subroot``, the ``root`` over all
-    subroots in order of their group (null first), ``proof_sha256``, the digest of
-    all siblings from the leaf up, ``folded_root``, the root recomputed from the claimed
-    leaf and the siblings, and ``verified``, whether it equals ``root``. An empty
-    table has no rows; repeated rows are leaves of their own. Other columns are
-    ignored. The root is one parent over all groups, so a proof grows with their
-    number.
+    Returns the key, ``leaf``, the group's ``subroot``, the ``root``, ``proof_sha256``,
+    the digest of all siblings from the leaf up, ``folded_root``, the root recomputed
+    from the claimed leaf and the siblings, and ``verified``, whether it equals ``root``.
+    An empty table has no rows; repeated rows are leaves of their own. Other columns are
+    ignored.
     """
     spark = rows.sparkSession
-    size = arity**BLOCK_LEVELS
     other = F.lit(None).cast("string") if claimed is None else claimed
     taken = rows.select(F.col(group).alias("group"), F.col(key).alias("key"), leaf.alias("leaf"), other.alias("claimed"))
-    block = F.expr(f"position div {size}").alias("block")
-    lowest = _ranked(write_table(taken, run_dir(spark, "digests"))).withColumn("block", block)
-    levels = [lowest]
-    while not levels[-1].where(F.col("total") > size).isEmpty():
-        levels.append(write_table(_tops(levels[-1], arity, size), run_dir(spark, "nodes")))
-    paths = write_table(_root_paths(_tops(levels[-1], arity, size)), run_dir(spark, "paths"))
+    levels, subroots = _climb(write_table(taken, run_dir(spark, "digests")), arity)
+    whole = subroots.select(F.lit(0).alias("group"), F.col("group").alias("key"), "leaf")
+    upper, root = _climb(write_table(whole, run_dir(spark, "subroots")), arity)
+    paths = root.select("group", F.col("position").alias("block"), F.col("leaf").alias("subroot"), F.array().cast(_PATH).alias("path"), F.col("leaf").alias("root"))
+    for nodes in reversed(upper):
+        paths = write_table(_lower_paths(nodes, paths, arity), run_dir(spark, "paths"))
+    tops = upper[0].select(F.col("key").alias("group"), F.col("position").alias("block"), F.col("leaf").alias("subroot"))
+    paths = tops.join(paths.select("block", "path", "root"), "block").withColumn("block", F.lit(0).cast("long"))
     for nodes in levels[:0:-1]:
         paths = write_table(_lower_paths(nodes, paths, arity), run_dir(spark, "paths"))
-    return _proofs(lowest, paths, arity).withColumnRenamed("key", key)
+    return _proofs(levels[0], paths, arity).withColumnRenamed("key", key)
+
+
+def _climb(leaves: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
+    """The leaves of every level of blocks, lowest first, and the top node of every group."""
+    size = arity**BLOCK_LEVELS
+    levels = [_ranked(leaves).withColumn("block", F.expr(f"position div {size}"))]
+    while not levels[-1].where(F.col("total") > size).isEmpty():
+        levels.append(write_table(_tops(levels[-1], arity, size), run_dir(leaves.sparkSession, "nodes")))
+    return levels, _tops(levels[-1], arity, size)
 
 
 def _tops(nodes: DataFrame, arity: int, size: int) -> DataFrame:
@@ -148,16 +157,6 @@ def _tops(nodes: DataFrame, arity: int, size: int) -> DataFrame:
     return found.applyInArrow(top, f"group {kind}, block long, position long, total long, leaf string")
 
 
-def _root_paths(subroots: DataFrame) -> DataFrame:
-    """For every group, its subroot, the root, and the siblings that lead from one to the other."""
-    before = Window.orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.orderBy("group").rowsBetween(1, Window.unboundedFollowing)
-    left, right = (F.array_join(F.collect_list("leaf").over(side), "") for side in (before, after))
-    step = F.struct(left.alias("left"), right.alias("right"))
-    path = subroots.select("group", F.col("position").alias("block"), F.col("leaf").alias("subroot"), F.array(step).cast(_PATH).alias("path"))
-    return path.withColumn("root", F.sha2(F.concat(F.col("path")[0]["left"], "subroot", F.col("path")[0]["right"]), 256))
-
-
 def _lower_paths(nodes: DataFrame, paths: DataFrame, arity: int) -> DataFrame:
     """Paths that start at every node, from the paths that start at their blocks' top nodes."""
 

@@ -47,16 +47,29 @@ def test_manifest_equals_a_plain_tree(spark, small_partitions, monkeypatch, arit
         leaves = [(r[0], joined(map(field, r))) for r in rows if r[1] == lang]
         leaves.sort(key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
         trees[lang] = leaves, *plain_tree([leaf for _, leaf in leaves], arity)
-    tops = [top for _, top, _ in trees.values()]
+    root, beyond = plain_tree([top for _, top, _ in trees.values()], arity)
     want = []
-    for i, (leaves, top, siblings) in enumerate(trees.values()):
-        others = tops[:i] + tops[i + 1 :]
-        want += [(key, leaf, top, joined(tops), joined(near + others)) for (key, leaf), near in zip(leaves, siblings, strict=True)]
+    for (leaves, top, siblings), others in zip(trees.values(), beyond, strict=True):
+        want += [(key, leaf, top, root, joined(near + others)) for (key, leaf), near in zip(leaves, siblings, strict=True)]
     assert sorted(map(str, want)) == sorted(str(tuple(r)[:5]) for r in got)
     for r in got:
         assert r.verified == (r.folded_root == r.root) == (r.doc_id is None or r.doc_id % 5 != 0)
 
 
+def test_many_groups_grow_into_the_root_as_rows_do(spark, small_partitions, monkeypatch):
+    monkeypatch.setattr(merkle, "BLOCK_LEVELS", 1)
+    docs = spark.createDataFrame([(i, f"{i:02}") for i in range(11)], "doc_id long, lang string")
+    got = merkle.manifest(docs, merkle.digest("doc_id"), "lang", "doc_id").orderBy("doc_id").collect()
+    root, siblings = plain_tree([joined([f"{len(str(i))}:{i}"]) for i in range(11)], 2)
+    assert [(r.leaf == r.subroot, r.root, r.proof_sha256, r.verified) for r in got] == [(True, root, joined(s), True) for s in siblings]
+
+
+def test_root_of_one_group_is_its_subroot(spark):
+    docs = spark.createDataFrame([(i, None) for i in range(3)], "doc_id long, lang string")
+    got = merkle.manifest(docs, merkle.digest("doc_id"), "lang", "doc_id").collect()
+    assert len(got) == 3 and all(r.root == r.subroot == r.folded_root for r in got)
+
+
 def test_manifest_of_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, lang string")
     assert merkle.manifest(docs, merkle.digest("doc_id"), "lang", "doc_id").collect() == []
