@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -21,7 +23,7 @@ from epipanel.functions import special
 from epipanel.functions.cases import level_of
 from epipanel.functions.mathx import TWO_PI
 from epipanel.operators.quantiles import grouped_quantiles
-from epipanel.session import BROADCAST_MAX_ROWS
+from epipanel.session import BROADCAST_MAX_ROWS, checked_broadcast, run_dir, write_table
 from epipanel.study import GROUPS
 
 KEY = ["model", "series", "param"]
@@ -276,122 +278,102 @@ def run_report(runs: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
     return both.select(*keys, "chains", "draws", *[F.when(F.col("finite"), F.col(c)).alias(c) for c in ("psrf", "mean_peak", *names)])
 
 
-def _lag_products(centred: DataFrame, hk: list[str], lo: int, hi: int, block: int) -> DataFrame:
-    """sum_t xc_t xc_{t+k} per half-chain for lags k in [lo, hi), with hi - lo <= block.
+def _lag_products(blocks: DataFrame, hk: list[str], lo: int, hi: int, block: int) -> DataFrame:
+    """sum_t xc_t xc_{t+k} per half-chain for lags k from ``lo`` to ``hi`` blocks, ``hi`` excluded.
 
-    Positions are cut into blocks of ``block`` draws. A task gets one block as
-    the left factor plus every draw that is a right factor for it (at most
-    ``block + hi`` positions), and takes the lag products with NumPy. Each
-    draw is sent to about two tasks, and no task holds more than a block
-    and its lag tail, however long the chain.
+    Every two blocks of a half-chain that lie up to ``hi`` blocks apart meet in a
+    task, which holds no more than these two and takes all their lag products by
+    one Fourier transform.
     """
-    own = centred.select(*hk, F.floor(F.col("t") / block).cast("long").alias("b"), "t", "xc", F.lit(True).alias("own"))
-    first = F.greatest(F.floor((F.col("t") - hi + 1) / block), F.lit(0)).cast("long")
-    last = F.floor((F.col("t") - lo) / block).cast("long")
-    partner = centred.where(F.col("t") >= lo).select(
-        *hk, F.explode(F.sequence(first, last)).alias("b"), "t", "xc", F.lit(False).alias("own")
-    )
-    lags = list(range(lo, hi))
-
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        base = int(pdf["b"].iloc[0]) * block
-        left = np.zeros(block)
-        right = np.zeros(block + hi)
-        o = pdf[pdf["own"]]
-        left[o["t"].to_numpy(int) - base] = o["xc"].to_numpy(float)
-        q = pdf[~pdf["own"]]
-        right[q["t"].to_numpy(int) - base] = q["xc"].to_numpy(float)
-        sums = [float(left @ right[k:k + block]) for k in lags]
-        head = {c: pdf[c].iloc[0] for c in hk}
-        return pd.DataFrame({**{c: [v] * len(lags) for c, v in head.items()}, "k": lags, "s": sums})
-
-    schema = "model string, series string, param string, chain int, half int, k int, s double"
-    both = own.unionByName(partner)
-    return both.groupBy(*hk, "b").applyInPandas(fn, schema).groupBy(*hk, "k").agg(F.sum("s").alias("s"))
-
-
-def effective_sample_size(draws: DataFrame, warmup: float = 0.5, lag_block: int = 256, time_block: int = 1024) -> DataFrame:
+    def gaps(most: F.Column) -> F.Column:
+        return F.explode(F.sequence(F.lit(lo), F.least(F.lit(hi), most))).alias("gap")
+
+    later = F.col("blocks") - 1 - F.col("b")
+    first = blocks.where(later >= lo).select(*hk, F.col("b").alias("i"), gaps(later), F.lit(0).alias("side"), "xc")
+    second = blocks.where(F.col("b") >= lo).select(*hk, "b", gaps(F.col("b")), F.lit(1).alias("side"), "xc")
+    second = second.select(*hk, (F.col("b") - F.col("gap")).alias("i"), "gap", "side", "xc")
+
+    def fn(pair: pa.Table) -> pa.Table:
+        pair = pair.sort_by("side")
+        gap = pair.column("gap")[0].as_py()
+        left, right = (np.fft.rfft(pair.column("xc")[side].values.to_numpy(zero_copy_only=False), 2 * block) for side in (0, 1))
+        sums = np.fft.irfft(np.conj(left) * right, 2 * block)
+        # Lags from gap blocks on stand first; those below come last, as negative ones.
+        found = [(at, part) for at, part in ((gap, sums[:block]), (gap - 1, sums[block:])) if lo <= at < hi]
+        head = {c: pa.array([pair.column(c)[0].as_py()] * len(found), pair.schema.field(c).type) for c in hk}
+        return pa.table({**head, "at": pa.array([at for at, _ in found], pa.int32()), "sums": [part for _, part in found]})
+
+    schema = "model string, series string, param string, chain int, half int, at int, sums array<double>"
+    found = first.unionByName(second).groupBy(*hk, "i", "gap").applyInArrow(fn, schema)
+    lags = found.select(*hk, "at", F.posexplode("sums").alias("k", "s"))
+    return lags.groupBy(*hk, (F.col("at") * block + F.col("k")).alias("k")).agg(F.sum("s").alias("s"))
+
+
+def effective_sample_size(draws: DataFrame, warmup: float = 0.5, block: int = 4096) -> DataFrame:
     """Effective sample size, Monte Carlo error and split scale reduction per key.
 
     Iterations above ``warmup`` of the run are kept; each chain is split into a
-    first half of floor(n/2) draws and the rest. Autocovariances come in blocks
-    of ``lag_block`` lags from :func:`_lag_products`; further blocks run only
-    for keys whose autocorrelation pairs are still positive, so the sum is exact.
+    first half of floor(n/2) draws and the rest. Half-chains are stored in blocks of
+    ``block`` draws (an even number). Autocovariances of the lags within one block
+    come first. Twice as many blocks of lags follow each time, but only for keys whose
+    autocorrelation pairs are still positive, so the sum is exact.
     """
     spark = draws.sparkSession
-    d = _numbered(draws)
-    rng, nk = _counted(d.groupBy(*KEY).agg(F.max("iter").alias("_hi")))
-    d = d.join(_keyed(rng, nk), KEY).where(F.col("iter") > F.floor(F.col("_hi") * warmup))
-    per_chain, nc = _counted(d.groupBy(*KEY, "chain").agg(F.min("iter").alias("_first"), F.count(F.lit(1)).alias("_cnt")))
-    d = d.join(_keyed(per_chain, nc), [*KEY, "chain"])
-    half_len = F.floor(F.col("_cnt") / 2)
-    pos = F.col("iter") - F.col("_first")
-    d = d.select(
-        *KEY,
-        "chain",
-        F.when(pos < half_len, F.lit(0)).otherwise(F.lit(1)).alias("half"),
-        F.when(pos < half_len, pos).otherwise(pos - half_len).alias("t"),
-        "value",
-    )
-    # The split draws feed the half-chain moments and the centred series.
-    d = d.persist()
     hk = [*KEY, "chain", "half"]
-    hstats = d.groupBy(*hk).agg(F.count(F.lit(1)).alias("cnt"), F.avg("value").alias("xbar"), F.var_samp("value").alias("s2")).persist()
+    longest = F.max("count").over(Window.partitionBy(*KEY))
+    chains = write_table(draws.groupBy(*KEY, "chain").count().withColumn("skip", F.floor(longest * warmup)), run_dir(spark, "chains"))
+    half_len = F.floor((F.col("count") - F.col("skip")) / 2)
+    pos = F.col("iter") - 1 - F.col("skip")
+    late = pos >= half_len
+    t = F.when(late, pos - half_len).otherwise(pos)
+    halves = _numbered(draws).join(checked_broadcast(chains), [*KEY, "chain"]).where(pos >= 0)
+    halves = halves.select(*KEY, "chain", late.cast("int").alias("half"), F.floor(t / block).cast("int").alias("b"), t.alias("t"), "value")
+    ordered = F.sort_array(F.collect_list(F.struct("t", "value")))
+    stored = write_table(halves.groupBy(*hk, "b").agg(ordered["value"].alias("x")), run_dir(spark, "half_chains"))
+
+    values = stored.select(*hk, F.explode("x").alias("value"))
+    moments = values.groupBy(*hk).agg(F.count(F.lit(1)).alias("cnt"), F.avg("value").alias("xbar"), F.var_samp("value").alias("s2"))
+    hstats = write_table(moments, run_dir(spark, "half_chain_moments"))
+    n = F.col("n").cast("double")
     keyst = hstats.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("m"),
         F.min("cnt").alias("n"),
         F.avg("s2").alias("W"),
         F.var_samp("xbar").alias("var_xbar"),
-    )
-    n = F.col("n").cast("double")
-    keyst = keyst.withColumn("vplus", (n - 1) * F.col("W") / n + F.col("var_xbar")).persist()
+    ).withColumn("vplus", (n - 1) * F.col("W") / n + F.col("var_xbar"))
     # Pooled sd from the half-chain moments: within sums of squares plus the
     # spread of the half means around the overall mean.
     mu = hstats.groupBy(*KEY).agg(F.sum("cnt").alias("total"), (F.sum(F.col("cnt") * F.col("xbar")) / F.sum("cnt")).alias("_mu"))
     dev = F.col("xbar") - F.col("_mu")
-    ss = hstats.join(_keyed(mu, nk), KEY).groupBy(*KEY, "total").agg(
+    ss = hstats.join(mu, KEY).groupBy(*KEY, "total").agg(
         F.sum(F.coalesce((F.col("cnt") - 1) * F.col("s2"), F.lit(0.0)) + F.col("cnt") * dev * dev).alias("_ss")
     )
-    sd = ss.select(*KEY, F.when(F.col("total") > 1, F.sqrt(F.col("_ss") / (F.col("total") - 1))).alias("sd"), "total")
-    centred = d.join(_keyed(hstats.select(*hk, "cnt", "xbar"), 2 * nc), hk).select(
-        *hk, "t", "cnt", (F.col("value") - F.col("xbar")).alias("xc")
-    ).persist()
+    sd = ss.select(*KEY, F.when(F.col("total") > 1, F.sqrt(F.col("_ss") / (F.col("total") - 1))).alias("sd"))
+    keyst = write_table(keyst.join(sd, KEY), run_dir(spark, "chain_moments"))
+
+    blocks = F.ceil(F.col("cnt") / block).cast("int").alias("blocks")
+    centred = stored.join(checked_broadcast(hstats), hk).select(*hk, "b", blocks, F.transform("x", lambda x: x - F.col("xbar")).alias("xc"))
     # rho_k = 1 - (W - mean over half-chains of acov_k) / V+, acov_k = sum_t xc_t xc_{t+k} / n_half.
-    rhos: list[DataFrame] = []
-    open_keys = keyst.select(*KEY)
-    lo = 0
-    max_len = keyst.agg(F.max("n")).first()[0] or 0
-    while lo < max_len:
-        hi = lo + lag_block
-        a = centred.join(_keyed(open_keys, nk), KEY, "left_semi")
+    rho_k = F.when(F.col("k") == 0, F.lit(1.0)).otherwise(1 - (F.col("W") - F.col("acov")) / F.col("vplus"))
+    most = hstats.agg(F.max(blocks)).first()[0] or 0
+    sums = []
+    lo, hi = 0, 1
+    while not sums or lo < most:
+        a = centred if not sums else centred.join(sums[-1].where("stop is null").select(*KEY), KEY, "left_semi")
         # Lags must be shorter than the half-chain; longer ones have no pairs.
-        prod = (
-            _lag_products(a, hk, lo, hi, time_block)
-            .join(_keyed(hstats.select(*hk, "cnt"), 2 * nc), hk)
-            .where(F.col("k") < F.col("cnt"))
-            .select(*hk, "k", (F.col("s") / F.col("cnt")).alias("acov"))
-        )
-        mean_acov = prod.groupBy(*KEY, "k").agg(F.avg("acov").alias("acov"))
-        rho_k = F.when(F.col("k") == 0, F.lit(1.0)).otherwise(1 - (F.col("W") - F.col("acov")) / F.col("vplus"))
-        rho = mean_acov.join(_keyed(keyst, nk), KEY).select(*KEY, "k", rho_k.alias("rho")).persist()
-        rhos.append(rho)
-        # A key stays open while every pair (2j, 2j + 1) seen so far has a positive sum.
+        prod = _lag_products(a, hk, lo, hi, block).join(hstats.select(*hk, "cnt"), hk).where(F.col("k") < F.col("cnt"))
+        mean_acov = prod.groupBy(*KEY, "k").agg(F.avg(F.col("s") / F.col("cnt")).alias("acov"))
+        rho = mean_acov.join(keyst, KEY).select(*KEY, "k", rho_k.alias("rho"))
         pairs = rho.groupBy(*KEY, F.floor(F.col("k") / 2).alias("pair")).agg(F.sum("rho").alias("ps"), F.count(F.lit(1)).alias("c"))
-        closed = pairs.where((F.col("ps") < 0) | (F.col("c") < 2)).select(*KEY).distinct()
-        open_keys = open_keys.join(closed, KEY, "left_anti").persist()
-        if open_keys.limit(1).count() == 0:
-            break
-        lo = hi
-    allr = rhos[0]
-    for r in rhos[1:]:
-        allr = allr.unionByName(r)
-    pairs = allr.groupBy(*KEY, F.floor(F.col("k") / 2).alias("pair")).agg(F.sum("rho").alias("ps"), F.count(F.lit(1)).alias("c"))
-    # Sum pairs up to (not including) the first pair with a non-positive sum.
-    first_bad = pairs.where((F.col("ps") < 0) | (F.col("c") < 2)).groupBy(*KEY).agg(F.min("pair").alias("stop"))
-    kept = pairs.join(first_bad, KEY, "left").where(F.col("stop").isNull() | (F.col("pair") < F.col("stop")))
-    tau = kept.groupBy(*KEY).agg(F.sum("ps").alias("sum_pairs"))
+        # Sum pairs up to (not including) the first pair with a negative sum, or a last lag without a partner.
+        stop = F.min(F.when((F.col("ps") < 0) | (F.col("c") < 2), F.col("pair"))).over(Window.partitionBy(*KEY))
+        before = F.col("stop").isNull() | (F.col("pair") < F.col("stop"))
+        tau = pairs.withColumn("stop", stop).groupBy(*KEY, "stop").agg(F.sum(F.when(before, F.col("ps"))).alias("sum_pairs"))
+        sums.append(write_table(tau, run_dir(spark, "lag_sums")))
+        lo, hi = hi, 2 * hi
+    tau = reduce(DataFrame.unionByName, sums).groupBy(*KEY).agg(F.sum("sum_pairs").alias("sum_pairs"))
     # 1 + 2 sum_{k>=1} rho_k = -1 + 2 sum_{k>=0} rho_k with rho_0 = 1.
-    out = keyst.join(tau, KEY, "left").join(sd, KEY)
+    out = keyst.join(tau, KEY, "left")
     ess = F.col("m") * F.col("n") / (-1 + 2 * F.coalesce("sum_pairs", F.lit(1.0)))
     return out.select(
         *KEY,

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from test_numeric import _ess_reference as ess_reference
 
 from epipanel.functions import special
 from epipanel.operators import draws
@@ -74,3 +76,19 @@ def test_report_of_sampler_runs(spark):
     assert [first.mean_peak, first.q025, first.q50, first.q975] == pytest.approx([np.mean(months), *np.quantile(months, [0.025, 0.5, 0.975])])
     assert [tuple(got[2, g])[2:] for g in ("5-19", "20-59", "60 above")] == [(1, 3, None, 12, 12, 12, 12), (1, 3, None, 0, 0, 0, 0), (1, 3, *[None] * 5)]
     assert {(r.level, r.month) for r in draws.runs_long(table).where("run_id = 2 and level in (2, 3)").collect()} == {(2, 12.0), (3, 0.0)}
+
+
+def test_effective_sample_size_of_long_chains_that_do_not_mix(spark):
+    # Made-up chains: those of "apart" stay at different levels, so thousands of lags count; those of "mixed" agree.
+    rng = np.random.default_rng(4)
+    parts = [
+        pd.DataFrame({"model": "m", "series": series, "param": "p", "chain": chain, "iter": range(1, 18_004), "value": rng.normal(shift * chain, 1, 18_003)})
+        for series, shift in (("apart", 9), ("mixed", 0))
+        for chain in (1, 2)
+    ]
+    rows = pd.concat(parts)
+    table = spark.createDataFrame(rows, DRAWS)
+    want = {series: ess_reference(part) for series, part in rows.groupby("series")}
+    for blocks in ({}, {"block": 1024}):
+        got = {r.series: (r.ess, r.split_rhat) for r in draws.effective_sample_size(table, **blocks).collect()}
+        assert got == {series: pytest.approx(figures, rel=1e-9) for series, figures in want.items()}
