stream_monthly_case_counts: state stores reserve no disk space

Symptom: the streaming count was stopped for using 0.34 GB of disk on its smallest input, before it returned any counts.
Evidence: every partition of every run has its own RocksDB stores, and each reserved megabytes of log space for a few kilobytes of state.
Fix: turn off that reservation (allowFAllocate), the setting Spark offers for many small state stores.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2462 -> 1962 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 6.30 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7774 -> 5884 s, shuffle 3.11 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 47.66 -> 37.80 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 2415 -> 2262 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 6.30 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -26,6 +26,8 @@ from epipanel.study import DEFAULT_STUDY, Study
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every partition has stores of its own, and reserved space would outweigh what small ones hold.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from oracle import data_dir
 from pyspark.sql import functions as F
@@ -66,3 +68,18 @@ def test_store_ignores_repeats_and_outputs_without_commit(spark):
     store.merge(1, t.case_records)
     store.merge(2, early)
     assert same(store.current(), county_age_panel(t.case_records, *parts).select(*PANEL_COLUMNS))
+
+
+def counted_parts(spark, base: str, parts: int) -> None:
+    """Land the records part by part and count each part in a run of its own."""
+    t = tables(spark, data_dir("sf0.001"))
+    for i in range(parts):
+        t.case_records.where(F.col("record_id") % parts == i).write.parquet(f"{base}/landing/{i}")
+        stream = spark.readStream.schema(CASE_RECORDS).option("recursiveFileLookup", "true").parquet(f"{base}/landing")
+        monthly_counts.start_counts(stream, t.zone_county_xwalk, t.zip_lookup, f"{base}/checkpoint", f"{base}/sink").awaitTermination()
+
+
+def test_state_reserves_no_disk_space(spark):
+    counted_parts(spark, run_dir(spark, "stream_test"), 1)
+    options = [*Path(spark.sparkContext._temp_dir).parent.glob("StateStoreId*/workingDir-*/OPTIONS-*")]
+    assert options and all("allow_fallocate=false" in file.read_text() for file in options)
