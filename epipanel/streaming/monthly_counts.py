stream_monthly_case_counts: a new run loads its state instead of replaying it

Symptom: each delivery took longer to count than the one before, though all have the same number of rows.
Evidence: the ids counted so far were saved as change logs, so a run that resumes inserted all earlier ids again. In the event log over 5.3 million records in four deliveries, the stage that drops repeated ids took 16, 23, 32 and 40 CPU seconds.
Fix: runs that end with their input save whole files of state, which the next run only copies. A query that keeps running still saves change logs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2462 -> 1962 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 6.30 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7774 -> 5884 s, shuffle 3.11 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 47.66 -> 37.80 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 2415 -> 2262 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 6.30 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,7 +3,7 @@
 A stay counts once, however often and however late its copies arrive: the
 query's state holds the id of every stay counted so far, with no age limit. That
 state grows with the stays, so it lives in RocksDB on the executors' disks, spread
-by id, with its changes saved to the checkpoint. The counts themselves are as
+by id, and is saved to the checkpoint. The counts themselves are as
 small as the panel. Each micro-batch writes them whole to a new folder and then
 commits that folder, so readers never see half a batch, and a stop at any point
 leaves only folders that no commit names. A restart runs the open batch again.
@@ -25,11 +25,12 @@ from epipanel.study import DEFAULT_STUDY, Study
 
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Every partition has stores of its own, and reserved space would outweigh what small ones hold.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+CHANGE_LOGS = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 
 def counts_stream(stream: DataFrame, xwalk: DataFrame, lookup: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The streaming aggregate: period, county, age_group, n, records."""
@@ -80,11 +81,13 @@ def start_counts(
         .foreachBatch(lambda df, batch_id: write_counts(df, batch_id, sink))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    # A run that ends with its input saves whole files of state: the next run would have to replay change logs.
+    settings = STATE_STORE | {CHANGE_LOGS: "false" if available_now else "true"}
     # A query keeps the settings of its session at the start; the session gets its own back.
     conf = stream.sparkSession.conf
-    before = {key: conf.get(key, None) for key in STATE_STORE}
+    before = {key: conf.get(key, None) for key in settings}
     try:
-        for key, value in STATE_STORE.items():
+        for key, value in settings.items():
             conf.set(key, value)
         return writer.start()
     finally:

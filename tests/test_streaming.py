@@ -83,3 +83,10 @@ def test_state_reserves_no_disk_space(spark):
     counted_parts(spark, run_dir(spark, "stream_test"), 1)
     options = [*Path(spark.sparkContext._temp_dir).parent.glob("StateStoreId*/workingDir-*/OPTIONS-*")]
     assert options and all("allow_fallocate=false" in file.read_text() for file in options)
+
+
+def test_next_run_replays_no_changes(spark):
+    base = run_dir(spark, "stream_test")
+    counted_parts(spark, base, 2)
+    state = Path(base.removeprefix("file:")) / "checkpoint/state/0"
+    assert [*state.glob("*/2.zip")] and not [*state.glob("*/*.changelog")]
