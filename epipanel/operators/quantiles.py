stream_monthly_case_counts: exact quantiles read the values half as often

Symptom: finding the load times that split the records read the whole table six times; every other query with exact quantiles reads its values as often.
Evidence: the event log shows two reads for count, minimum and maximum, two for one count by bucket, one more to learn the size of a bucket that was already known, and one to rank the last values.
Fix: group sizes and bucket sizes stay with the search, so nothing is counted twice, and the last values of all ranks are ranked in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2462 -> 1962 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 6.30 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7774 -> 5884 s, shuffle 3.11 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 47.66 -> 37.80 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 2415 -> 2262 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 6.30 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -13,6 +13,7 @@ go on until every rank has its value.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,17 +33,17 @@ def _magnitude(v: Column) -> Column:
 
 
 def _rank_targets(stats: DataFrame, keys: list[str], probs: Sequence[float], rule: str) -> DataFrame:
-    """(keys, p, rank0, rank1, frac): zero-based order statistics each quantile needs."""
+    """``stats`` (keys, n, lo, hi) with p, rank0, rank1, frac: zero-based order statistics each quantile needs."""
     rows = []
     for p in probs:
         if rule == "linear":
             pos = F.lit(float(p)) * (F.col("n") - 1)
             r0 = F.floor(pos)
-            rows.append(stats.select(*keys, "n", F.lit(float(p)).alias("p"), r0.cast("long").alias("rank0"),
+            rows.append(stats.select(*keys, "n", "lo", "hi", F.lit(float(p)).alias("p"), r0.cast("long").alias("rank0"),
                                      F.ceil(pos).cast("long").alias("rank1"), (pos - r0).alias("frac")))
         else:  # nearest rank: smallest value with at least p of the values at or below it
             r = F.greatest(F.ceil(F.lit(float(p)) * F.col("n")) - 1, F.lit(0)).cast("long")
-            rows.append(stats.select(*keys, "n", F.lit(float(p)).alias("p"), r.alias("rank0"), r.alias("rank1"),
+            rows.append(stats.select(*keys, "n", "lo", "hi", F.lit(float(p)).alias("p"), r.alias("rank0"), r.alias("rank1"),
                                      F.lit(0.0).alias("frac")))
     out = rows[0]
     for r in rows[1:]:
@@ -60,17 +61,24 @@ def order_statistics(
 ) -> DataFrame:
     """Value of zero-based ``rank`` per group for every row of ``ranks`` (keys, rank, lo, hi).
 
-    ``lo``/``hi`` start as the group's min and max. Returns keys, rank, v.
+    ``lo``/``hi`` start as the group's min and max. Where ``ranks`` also has ``size``, the
+    number of values from ``lo`` to ``hi``, small groups need no counting. Returns keys, rank, v.
     """
     keys = list(keys)
     data = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    state = ranks.select(*keys, "rank", "lo", "hi", F.lit(0).cast("long").alias("below"))
-    done_parts: list[DataFrame] = []
+    size = F.col("size") if "size" in ranks.columns else F.lit(None)
+    state = ranks.select(*keys, "rank", "lo", "hi", size.cast("long").alias("size"), F.lit(0).cast("long").alias("below"))
+    small = F.coalesce(F.col("size") <= finish_at, F.lit(False)) | (F.col("lo") == F.col("hi"))
+    settled: list[DataFrame] = []
     for scale in cycle((_halved, _magnitude)):
         # Each round's state is checkpointed, so plans stay one round deep.
         state = reliable_checkpoint(state)
-        # Values inside each distinct search interval.
-        intervals = state.select(*keys, "lo", "hi").distinct()
+        settled.append(state.where(small))
+        open_ = state.where(~small)
+        if open_.isEmpty():
+            break
+        # Larger intervals: count their values by bucket and move to the bucket holding the rank.
+        intervals = open_.select(*keys, "lo", "hi").distinct()
         inside = data.join(checked_broadcast(intervals), keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
         low = scale(F.col("lo"))
         width = scale(F.col("hi")) - low
@@ -78,38 +86,24 @@ def order_statistics(
         counts = inside.groupBy(*keys, "lo", "hi", bucket.cast("int").alias("b")).agg(
             F.count(F.lit(1)).alias("cnt"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax")
         )
-        tot = counts.groupBy(*keys, "lo", "hi").agg(
-            F.sum("cnt").alias("size"), F.min("bmin").alias("vmin"), F.max("bmax").alias("vmax")
-        )
-        st = state.join(tot, [*keys, "lo", "hi"], "left")
-        small = (F.col("size") <= finish_at) | (F.col("vmin") == F.col("vmax"))
-        st = reliable_checkpoint(st)
-        # Intervals that are small enough: rank their values directly.
-        fin = st.where(small)
-        single = fin.where(F.col("vmin") == F.col("vmax")).select(*keys, "rank", F.col("vmin").alias("v"))
-        few = fin.where(F.col("vmin") != F.col("vmax")).select(*keys, "rank", "lo", "hi", "below")
-        cand = data.join(checked_broadcast(few), keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-        w = Window.partitionBy(*keys, "rank").orderBy("_v")
-        picked = cand.withColumn("_pos", F.row_number().over(w) - 1 + F.col("below")).where(
-            F.col("_pos") == F.col("rank")
-        ).select(*keys, "rank", F.col("_v").alias("v"))
-        done_parts.append(single.unionByName(picked))
-        # Larger intervals: move to the bucket holding the rank.
-        open_ = st.where(~small).select(*keys, "rank", "lo", "hi", "below")
-        if open_.limit(1).count() == 0:
-            break
         cw = Window.partitionBy(*keys, "lo", "hi").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         cum = counts.withColumn("cum", F.sum("cnt").over(cw)).withColumn("before", F.col("cum") - F.col("cnt"))
-        nxt = open_.join(cum, [*keys, "lo", "hi"]).where(
+        state = open_.join(cum, [*keys, "lo", "hi"]).where(
             (F.col("rank") >= F.col("below") + F.col("before")) & (F.col("rank") < F.col("below") + F.col("cum"))
+        ).select(
+            *keys, "rank", F.col("bmin").alias("lo"), F.col("bmax").alias("hi"), F.col("cnt").alias("size"),
+            (F.col("below") + F.col("before")).alias("below"),
         )
-        state = nxt.select(
-            *keys, "rank", F.col("bmin").alias("lo"), F.col("bmax").alias("hi"), (F.col("below") + F.col("before")).alias("below")
-        )
-    out = done_parts[0]
-    for part in done_parts[1:]:
-        out = out.unionByName(part)
-    return out
+    found = reduce(DataFrame.unionByName, settled)
+    single = found.where(F.col("lo") == F.col("hi")).select(*keys, "rank", F.col("lo").alias("v"))
+    # Intervals of few values: one pass ranks the values of all of them.
+    few = found.where(F.col("lo") != F.col("hi")).select(*keys, "rank", "lo", "hi", "below")
+    cand = data.join(checked_broadcast(few), keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+    w = Window.partitionBy(*keys, "rank").orderBy("_v")
+    picked = cand.withColumn("_pos", F.row_number().over(w) - 1 + F.col("below")).where(
+        F.col("_pos") == F.col("rank")
+    ).select(*keys, "rank", F.col("_v").alias("v"))
+    return single.unionByName(picked)
 
 
 def grouped_quantiles(
@@ -131,11 +125,11 @@ def grouped_quantiles(
         F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi")
     )
     targets = _rank_targets(stats, keys, probs, rule).persist()
+    interval = ["lo", "hi", F.col("n").alias("size")]
     ranks = (
-        targets.select(*keys, F.col("rank0").alias("rank"))
-        .unionByName(targets.select(*keys, F.col("rank1").alias("rank")))
+        targets.select(*keys, F.col("rank0").alias("rank"), *interval)
+        .unionByName(targets.select(*keys, F.col("rank1").alias("rank"), *interval))
         .distinct()
-        .join(stats.select(*keys, "lo", "hi"), keys)
     )
     stat = order_statistics(df, keys, value, ranks).persist()
     s0 = stat.select(*keys, F.col("rank").alias("rank0"), F.col("v").alias("v0"))

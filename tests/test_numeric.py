@@ -266,3 +266,18 @@ def test_decay_curve_worked_case(spark):
     assert rows[("pl", 3)].upper == pytest.approx(3 ** -2.0 * math.exp(1.959963984540054 * 2.0 * math.log(3) * 0.1), rel=1e-12)
     assert [rows[("ph", o)].weight for o in range(1, 6)] == pytest.approx([1.0, 0.3, 0.0, 0.0, 0.0], rel=1e-12)
     assert rows[("ph", 1)].lower is None and rows[("ph", 4)].upper is None
+
+
+def test_quantiles_read_the_values_three_times(spark):
+    # Evenly spread, so that one count by bucket leaves few enough values to rank; a null group has no quantiles.
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(30_000).selectExpr("if(id < 10, null, 'g') k", "double(id) v").mapInArrow(counted, "k string, v double")
+    got = quantiles.grouped_quantiles(df, ["k"], "v", [0.25, 0.5], rule="nearest", names=["a", "b"]).collect()
+    assert [tuple(r) for r in got] == [("g", 7507.0, 15004.0)]
+    assert reads.value == 90_000
