merge_late_records: read each batch once

Symptom: merging a batch of late records read the batch three times.
Evidence: the event log shows one read to count the batch's ids, one to broadcast them and one for the stays.
Fix: the batch's distinct stays are stored for the length of the merge, and ids and new stays both come from that copy. Only the ids found in the ledger are stored beside it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2241 -> 2481 s, shuffle 4.00 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 15.25 -> 10.08 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 7509 -> 8130 s, shuffle 22.74 -> 23.08 GB, spill 0.99 -> 0.99 GB, read 90.97 -> 59.85 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 2485 -> 2203 s, shuffle 3.96 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 15.26 -> 10.07 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -92,10 +92,11 @@ class PanelStore:
         """Add the stays of ``records`` not merged before; a committed batch is skipped."""
         if self.is_committed(batch):
             return
-        stays = distinct_stays(records.select(*STAY_COLUMNS))
+        # The batch is read once; its ids and its new stays both come from the stored copy.
+        stays = distinct_stays(records.select(*STAY_COLUMNS)).persist()
         # A batch's ids go to the ledger, so that the ledger, which keeps growing, is scanned but not shuffled.
-        merged = self.ledger().join(checked_broadcast(records.select("record_id").distinct()), "record_id", "left_semi")
-        fresh = stays.join(merged, "record_id", "left_anti").persist()
+        merged = self.ledger().join(checked_broadcast(stays.select("record_id").distinct()), "record_id", "left_semi").persist()
+        fresh = stays.join(merged, "record_id", "left_anti")
         delta = county_group_counts(fresh, self.xwalk, self.lookup, self.study).select(
             F.col("admit_month").alias("period"), "county", "age_group", F.col("n").alias("_dn")
         )
@@ -104,4 +105,5 @@ class PanelStore:
             (F.col("n") + F.coalesce("_dn", F.lit(0))).cast("long").alias("n"), "population",
         )
         self._commit(batch, updated, fresh.select("record_id"))
-        fresh.unpersist()
+        merged.unpersist()
+        stays.unpersist()

@@ -90,3 +90,19 @@ def test_next_run_replays_no_changes(spark):
     counted_parts(spark, base, 2)
     state = Path(base.removeprefix("file:")) / "checkpoint/state/0"
     assert [*state.glob("*/2.zip")] and not [*state.glob("*/*.changelog")]
+
+
+def test_store_reads_a_batch_once(spark):
+    t = tables(spark, data_dir("sf0.001"))
+    store = PanelStore(spark, run_dir(spark, "store_test"), t.zone_county_xwalk, t.zip_lookup, t.acs_estimates)
+    store.initialize(t.case_records.where("record_id % 2 = 0"))
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    store.merge(1, t.case_records.mapInArrow(counted, t.case_records.schema))
+    assert reads.value == t.case_records.count()
+    assert store.ledger().count() == t.case_records.select("record_id").distinct().count()
