@@ -34,7 +34,7 @@ def latest_copy(records: DataFrame) -> DataFrame:
 
 
 def problems(df: DataFrame) -> F.Column:
-    """Reasons a curated row is bad, as an array (empty when the row is good)."""
+    """Reasons a curated row is bad, separated by commas (empty when the row is good)."""
     z = F.trim(F.col("zip"))
     checks = [
         ("zip_missing", F.col("zip").isNull()),
@@ -43,7 +43,7 @@ def problems(df: DataFrame) -> F.Column:
         ("admit_month_not_first", F.dayofmonth("admit_month") != 1),
         ("season_mismatch", F.col("season").isNotNull() & (F.col("season") != season_label("admit_month"))),
     ]
-    return F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]), lambda x: x.isNotNull())
+    return F.concat_ws(",", *[F.when(c, F.lit(n)) for n, c in checks])
 
 
 def curate(records: DataFrame, out_dir: str) -> IngestResult:
@@ -53,7 +53,7 @@ def curate(records: DataFrame, out_dir: str) -> IngestResult:
     counted = records.withColumn("n_dx", F.size("dx_codes").cast("int")).drop("dx_codes")
     stays = latest_copy(counted).withColumn("_why", problems(counted))
     stays = stays.persist(StorageLevel.MEMORY_AND_DISK)
-    good = stays.where(F.size("_why") == 0).select(
+    good = stays.where(F.col("_why") == "").select(
         "record_id",
         F.trim("zip").alias("zip"),
         "age_band",
@@ -63,9 +63,9 @@ def curate(records: DataFrame, out_dir: str) -> IngestResult:
         "n_dx",
         "loaded_at",
     )
-    bad = stays.where(F.size("_why") > 0).select(
+    bad = stays.where(F.col("_why") != "").select(
         "record_id", "zip", "age_band", "season", "admit_month", "rsv", "rsv_prim", "loaded_at",
-        F.concat_ws(",", "_why").alias("reason"),
+        F.col("_why").alias("reason"),
     )
     # Rebalancing brings a month's rows together and splits months that are too large for a task.
     good = good.hint("rebalance", F.col("admit_month"))
@@ -73,9 +73,9 @@ def curate(records: DataFrame, out_dir: str) -> IngestResult:
     quarantine = write_table(bad, f"{out_dir}/quarantine")
     counts = stays.agg(
         F.sum("copies").cast("long").alias("read"),
-        F.count(F.when(F.size("_why") == 0, 1)).cast("long").alias("kept"),
+        F.count(F.when(F.col("_why") == "", 1)).cast("long").alias("kept"),
         F.sum(F.col("copies") - 1).cast("long").alias("repeated"),
-        F.count(F.when(F.size("_why") > 0, 1)).cast("long").alias("quarantined"),
+        F.count(F.when(F.col("_why") != "", 1)).cast("long").alias("quarantined"),
     )
     report = write_table(counts, f"{out_dir}/report")
     stays.unpersist()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from epipanel.operators.ingest import curate
+from epipanel.operators.ingest import curate, problems
 from epipanel.session import run_dir
 from epipanel.sources.schemas import CASE_RECORDS
 
@@ -32,3 +32,12 @@ def test_curated_quarantine_and_report(spark):
         3: "zip_missing", 4: "zip_not_five_digits", 5: "age_band_unknown", 6: "admit_month_not_first", 7: "age_band_unknown,season_mismatch",
     }
     assert out.report.first().asDict() == {"read": 11, "kept": 3, "repeated": 3, "quarantined": 5}
+
+
+def test_reasons_are_compiled_with_the_stage(spark):
+    rows = [(None, None, None, dt.date(2004, 7, 2)), (" 10001", "5-19", "2004/05", dt.date(2004, 7, 1))]
+    records = spark.createDataFrame(rows, "zip string, age_band string, season string, admit_month date")
+    found = records.select(problems(records).alias("why"))
+    assert [r.why for r in found.collect()] == ["zip_missing,age_band_unknown,admit_month_not_first", ""]
+    # Functions on array entries run outside the code that Spark compiles for a stage.
+    assert "lambda" not in found._jdf.queryExecution().executedPlan().toString()
